@@ -40,10 +40,19 @@ SIGNUP_NAMESPACE = "reviewlake-signup"
 
 @dataclass
 class Change:
+    """Result of applying one batch. ``added`` holds rows appended under new
+    serial ids (None when the batch adds none); ``cached`` lists frames the
+    batch persisted so that its outputs share one evaluation."""
     table: DataFrame
     returning: DataFrame
     outcome: DataFrame
     rejected: DataFrame
+    added: DataFrame | None = None
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def run_clock(when: datetime | None = None) -> Column:
@@ -106,7 +115,7 @@ def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
               .when(~F.col("_user_known"), F.lit("unknown user"))
               .when(F.col("_rating").isNull(), F.lit("invalid rating")))
     hw = _high_water_col(high_water, reviews, "review_id")
-    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw))
+    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
     outcome = judged.select("seq", accepted.alias("accepted"),
                             F.when(accepted, F.col("_hw") + F.col("seq")).alias("review_id"),
@@ -116,7 +125,7 @@ def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
         F.col("_pid").alias("reviews_product_id"), "review_message",
         F.col("_rating").alias("rating"), created_at.alias("created_at"))
     return Change(reviews.select(*REVIEW_COLUMNS).unionByName(new_rows), new_rows, outcome,
-                  _split(outcome))
+                  _split(outcome), added=new_rows, cached=(judged,))
 
 
 def review_update_winners(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -194,7 +203,7 @@ def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
               .when(F.col("product_description").isNull(), F.lit("missing product description"))
               .when(too_long("_image", 250), F.lit(TOO_LONG)))
     hw = _high_water_col(high_water, products, "product_id")
-    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw))
+    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
     outcome = judged.select("seq", accepted.alias("accepted"),
                             F.when(accepted, F.col("_hw") + F.col("seq")).alias("product_id"),
@@ -204,7 +213,7 @@ def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
         cut_to("product_name", 150).alias("product_name"), "product_description",
         cut_to("_image", 250).alias("product_image"), created_at.alias("created_at"))
     return Change(products.select(*PRODUCT_COLUMNS).unionByName(new_rows), new_rows, outcome,
-                  _split(outcome))
+                  _split(outcome), added=new_rows, cached=(judged,))
 
 
 def delete_products(products: DataFrame, reviews: DataFrame, deletes: DataFrame) -> Change:
@@ -216,19 +225,19 @@ def delete_products(products: DataFrame, reviews: DataFrame, deletes: DataFrame)
     typed = with_presence(typed, "product_id", reviews, "reviews_product_id", "_reviewed")
     deletable = typed.filter(F.col("_exists") & ~F.col("_reviewed"))
     first = deletable.groupBy(F.col("product_id").alias("_fid")).agg(F.min("seq").alias("_first"))
-    judged = typed.join(first, typed["product_id"] == first["_fid"], "left")
+    judged = typed.join(first, typed["product_id"] == first["_fid"], "left").persist()
     outcome_col = (F.when(F.col("product_id").isNull(), F.lit("invalid_id"))
                    .when(~F.col("_exists"), F.lit("not_found"))
                    .when(F.col("_reviewed"), F.lit("has_reviews"))
                    .when(F.col("seq") == F.col("_first"), F.lit("deleted"))
                    .otherwise(F.lit("not_found")))
     outcome = judged.select("seq", "product_id", outcome_col.alias("outcome"))
-    gone = first.select(F.col("_fid").alias("_id"))
+    gone = judged.filter(F.col("seq") == F.col("_first")).select(F.col("_fid").alias("_id"))
     table = products.join(gone, products["product_id"] == gone["_id"], "left_anti")
     returning = products.join(gone, products["product_id"] == gone["_id"], "left_semi")
     rejected = outcome.filter(F.col("outcome") != "deleted").select(
         "seq", F.col("outcome").alias("reason"))
-    return Change(table, returning, outcome, rejected)
+    return Change(table, returning, outcome, rejected, cached=(judged,))
 
 
 def update_products(products: DataFrame, updates: DataFrame) -> Change:
@@ -310,13 +319,14 @@ def signup_batch(users: DataFrame, requests: DataFrame,
     """Validate signups, refuse emails already taken, create accounts for
     the rest (see :func:`judge_signups`). Passwords go to the users table
     only, never to the outcome or the returned rows."""
-    judged = judge_signups(users, requests, namespace)
+    judged = judge_signups(users, requests, namespace).persist()
     outcome = judged.select("seq", "status", "user_id")
     new_rows = new_accounts(judged)
     table = users.select(*USERS.names).unionByName(new_rows)
     rejected = outcome.filter(F.col("status") != ACCEPTED).select(
         "seq", F.col("status").alias("reason"))
-    return Change(table, new_rows.select(*PUBLIC_USER_COLUMNS), outcome, rejected)
+    return Change(table, new_rows.select(*PUBLIC_USER_COLUMNS), outcome, rejected,
+                  cached=(judged,))
 
 
 def last_non_null(fields: list[str]) -> list[Column]:
@@ -469,7 +479,7 @@ def changed_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
                     new_reviews: DataFrame, updates: DataFrame, deletes: DataFrame,
                     created_at: Column | None = None,
                     high_water: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(next reviews snapshot, the same kept once per review): stored reviews
+    """(next reviews snapshot, the accepted new reviews): stored reviews
     minus valid deletes, with accepted updates applied, plus accepted new
     reviews."""
     kept = delete_reviews(reviews, deletes).table
@@ -477,4 +487,4 @@ def changed_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
     updated = apply_review_updates(kept, winners).drop("_updated")
     inserted = insert_reviews(reviews, users, products, new_reviews, created_at, high_water)
     table = updated.unionByName(inserted.returning)
-    return table, distinct_reviews(table)
+    return table, inserted.returning

@@ -63,26 +63,31 @@ def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def write_snapshot(df: DataFrame, path: str, key: str | None = None,
-                   floor: DataFrame | None = None) -> None:
+                   high_water: DataFrame | None = None) -> None:
     """Write ``df`` as a new snapshot at ``path``, failing if it exists.
 
     Rows are sorted by ``key`` within each file so that Parquet statistics let
     point lookups skip row groups. For an integer serial key the id high-water
-    mark is recorded beside the data: the larger of the largest id written
-    and ``floor`` (a one-row ``high_water`` frame, e.g. the previous mark), so
-    an id freed by a delete is never handed out again.
+    mark is recorded beside the data: ``high_water`` (a one-row frame, kept
+    by the caller from the previous mark and any new ids) or else the largest
+    id written, so an id freed by a delete is never handed out again.
     """
     out = df.sortWithinPartitions(key) if key else df
     out.write.mode("errorifexists").parquet(path)
     if key is not None and _is_serial(df, key):
-        spark = df.sparkSession
-        written = spark.read.parquet(path).agg(F.max(key).alias("m"))
-        if floor is not None:
-            written = written.crossJoin(floor.select(F.col("high_water").alias("f")))
-            mark = written.select(F.greatest("m", "f").cast("bigint").alias("high_water"))
-        else:
-            mark = written.select(F.col("m").cast("bigint").alias("high_water"))
-        mark.coalesce(1).write.mode("errorifexists").json(f"{path}/{HIGH_WATER_FOLDER}")
+        if high_water is None:
+            high_water = df.sparkSession.read.parquet(path).agg(F.max(key).alias("high_water"))
+        (high_water.select(F.col("high_water").cast("bigint")).coalesce(1)
+         .write.mode("errorifexists").json(f"{path}/{HIGH_WATER_FOLDER}"))
+
+
+def next_high_water(previous: DataFrame, added: DataFrame | None, key: str) -> DataFrame:
+    """The mark after a batch: the previous mark, raised by any new ids."""
+    if added is None:
+        return previous.select("high_water")
+    top = added.agg(F.max(key).alias("_top"))
+    return previous.crossJoin(top).select(
+        F.greatest(F.col("high_water"), F.col("_top")).alias("high_water"))
 
 
 def _is_serial(df: DataFrame, key: str) -> bool:
