@@ -335,6 +335,14 @@ def last_non_null(fields: list[str]) -> list[Column]:
             .getField("v").alias(f) for f in fields]
 
 
+def own_profile_edits(patches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(allowed, denied) profile edits: an edit is allowed only when a caller
+    is present and is the account being edited (exact text)."""
+    allowed = F.coalesce(F.col("actor_id") == F.col("user_id"), F.lit(False))
+    return (patches.filter(allowed),
+            patches.filter(~allowed).select("seq", F.lit(DENIED).alias("reason")))
+
+
 def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
     """Profile edits allowed only to the account's own caller; NULL keeps a
     field, '' overwrites it; email and password never change.

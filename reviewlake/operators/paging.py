@@ -54,6 +54,15 @@ def _pack_pages(paged: DataFrame) -> DataFrame:
         JSON_KEEP_NULLS).alias("rows"))
 
 
+def rows_as_json(df: DataFrame, order: str) -> DataFrame:
+    """One row: all rows of a bounded result as one JSON array in ``order``,
+    NULL fields kept; NULL (not ``[]``) when there are no rows."""
+    cols = df.columns
+    packed = F.sort_array(F.collect_list(F.struct(order, *[c for c in cols if c != order])))
+    ordered = F.transform(packed, lambda r: F.struct(*[r[c].alias(c) for c in cols]))
+    return df.agg(F.when(F.count(F.lit(1)) > 0, F.to_json(ordered, JSON_KEEP_NULLS)).alias("rows"))
+
+
 def users_all_pages(users: DataFrame, size: int) -> DataFrame:
     """Every page at ``size``: ``page``, total ``count`` and ``rows`` as a
     JSON array of public columns with NULLs kept."""
