@@ -29,6 +29,19 @@ def distinct_reviews(reviews: DataFrame, cols: list[str] | None = None) -> DataF
     return reviews.dropDuplicates(["review_id"])
 
 
+def message_flags(reviews: DataFrame, cols: list[str]) -> DataFrame:
+    """Reviews reduced to ``cols`` plus two message flags, ``_written``
+    (neither NULL nor '') and ``_has_message`` (not NULL), each review once.
+
+    The flags are computed before the de-duplicating shuffle, so message
+    texts (up to tens of KB) never travel; copies carry identical flags.
+    """
+    flagged = reviews.select("review_id", *cols,
+                             has_text("review_message").alias("_written"),
+                             F.col("review_message").isNotNull().alias("_has_message"))
+    return flagged.dropDuplicates(["review_id"])
+
+
 def product_rating_totals(reviews: DataFrame) -> DataFrame:
     """Per reviewed product id: ``count``, ``rating_sum`` and ``rated``.
 
@@ -122,8 +135,8 @@ def product_average_rating(products: DataFrame, reviews: DataFrame) -> DataFrame
 
 def product_written_counts(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per products row: reviews whose message is neither NULL nor ''."""
-    r = distinct_reviews(reviews, ["reviews_product_id", "review_message"])
-    counts = (r.filter(has_text("review_message"))
+    r = message_flags(reviews, ["reviews_product_id"])
+    counts = (r.filter("_written")
               .groupBy("reviews_product_id").agg(F.count(F.lit(1)).alias("_written")))
     return (products.select("product_id")
             .join(counts, F.col("product_id") == counts["reviews_product_id"], "left")
@@ -133,14 +146,13 @@ def product_written_counts(products: DataFrame, reviews: DataFrame) -> DataFrame
 def user_product_totals(reviews: DataFrame) -> DataFrame:
     """Per (reviewer, reviewed product id): latest time, count, rating sums
     and written/message counts, from one pass over the reviews."""
-    r = distinct_reviews(reviews, ["user_id", "reviews_product_id", "rating",
-                                   "created_at", "review_message"])
+    r = message_flags(reviews, ["user_id", "reviews_product_id", "rating", "created_at"])
     return r.groupBy("user_id", "reviews_product_id").agg(
         F.max("created_at").alias("latest_review_date"),
         F.count(F.lit(1)).alias("count"),
         *rating_sums(),
-        F.count_if(has_text("review_message")).alias("written"),
-        F.count("review_message").alias("messages"))
+        F.count_if("_written").alias("written"),
+        F.count_if("_has_message").alias("messages"))
 
 
 def user_product_stats(reviews: DataFrame, user_id: str | None = None) -> DataFrame:
@@ -182,11 +194,11 @@ def user_activity(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def user_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per users row: written reviews, ratings and non-NULL messages; zeros
     for an account that never reviewed."""
-    r = distinct_reviews(reviews, ["user_id", "rating", "review_message"])
+    r = message_flags(reviews, ["user_id", "rating"])
     c = r.groupBy(F.col("user_id").alias("_uid")).agg(
-        F.count_if(has_text("review_message")).alias("written_count"),
+        F.count_if("_written").alias("written_count"),
         F.count("rating").alias("rating_count"),
-        F.count("review_message").alias("message_count"))
+        F.count_if("_has_message").alias("message_count"))
     joined = users.select("user_id").join(c, F.col("user_id") == c["_uid"], "left")
     return joined.select("user_id", *[F.coalesce(c[n], F.lit(0)).cast("bigint").alias(n)
                                       for n in ("written_count", "rating_count", "message_count")])
