@@ -496,3 +496,27 @@ def changed_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
     inserted = insert_reviews(reviews, users, products, new_reviews, created_at, high_water)
     table = updated.unionByName(inserted.returning)
     return table, inserted.returning
+
+
+def review_change_rows(reviews: DataFrame, deletes: DataFrame, updates: DataFrame,
+                       inserted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(removed, added) reviews of one run of changes, each review once, as
+    ``reviews_product_id`` and ``rating``: stored versions of deleted or
+    overwritten reviews are removed; overwritten versions of reviews not
+    deleted, and inserted reviews, are added.
+
+    Only stored rows whose id a request names are read back (a semi join
+    with the named ids), so the work follows the size of the logs.
+    """
+    deleted, _ = valid_delete_ids(deletes, "review_id")
+    winners, _ = review_update_winners(updates)
+    named = deleted.select(F.col("_id").alias("_named")).unionByName(
+        winners.select(F.col("_rid").alias("_named"))).distinct()
+    old = distinct_reviews(
+        reviews.join(named, reviews["review_id"] == named["_named"], "left_semi"),
+        ["reviews_product_id", "rating"])
+    survivors = old.join(deleted, old["review_id"] == deleted["_id"], "left_anti")
+    rewritten = survivors.join(winners, survivors["review_id"] == winners["_rid"]).select(
+        "reviews_product_id", F.col("_new_rating").alias("rating"))
+    added = rewritten.unionByName(inserted.select("reviews_product_id", "rating"))
+    return old.select("reviews_product_id", "rating"), added

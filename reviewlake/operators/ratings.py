@@ -51,6 +51,32 @@ def product_rating_totals(reviews: DataFrame) -> DataFrame:
     return r.groupBy("reviews_product_id").agg(F.count(F.lit(1)).alias("count"), *rating_sums())
 
 
+def _signed_totals(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("reviews_product_id").agg(
+        (F.count(F.lit(1)) * sign).alias("count"),
+        (F.coalesce(F.sum(F.col("rating").cast("bigint")), F.lit(0)) * sign).alias("rating_sum"),
+        (F.count("rating") * sign).alias("rated"))
+
+
+def merge_totals(previous: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Per-product totals after removing and adding reviews (each given once
+    per review, with ``reviews_product_id`` and ``rating``).
+
+    Only the changed reviews are aggregated; the result equals re-aggregating
+    the changed table, because counts and sums are mergeable. Products left
+    with no review drop out, as they would from a fresh aggregation.
+    """
+    parts = [previous.select("reviews_product_id", "count", "rating_sum", "rated"),
+             _signed_totals(removed, -1), _signed_totals(added, 1)]
+    merged = (parts[0].unionByName(parts[1]).unionByName(parts[2])
+              .groupBy("reviews_product_id")
+              .agg(F.sum("count").alias("count"), F.sum("rating_sum").alias("rating_sum"),
+                   F.sum("rated").alias("rated")))
+    return merged.filter(F.col("count") > 0).select(
+        "reviews_product_id", "count",
+        F.when(F.col("rated") > 0, F.col("rating_sum")).alias("rating_sum"), "rated")
+
+
 def product_rating_stats(reviews: DataFrame) -> DataFrame:
     """Per reviewed product id (known product or not): review count and the
     mean of non-NULL ratings cut toward zero to one place."""

@@ -72,3 +72,14 @@ def test_request_journal_holds_every_request_once(spark, small_tables, out_dir):
     assert journal.count() == total == journal.select("seq").distinct().count()
     again = stream_jobs.run_request_log_ingest(spark, small_tables, out_dir)
     assert again.count() == total
+
+
+def test_catalog_refresh_from_previous_totals_equals_recompute(spark, small_tables, out_dir):
+    from reviewlake.operators.ratings import product_rating_totals
+    previous = os.path.join(out_dir, "totals")
+    product_rating_totals(spark.read.parquet(f"{small_tables}/reviews.parquet")).write.parquet(previous)
+    recomputed = change_jobs.run_catalog_after_review_changes(
+        spark, small_tables, os.path.join(out_dir, "a"))
+    merged = change_jobs.run_catalog_after_review_changes(
+        spark, small_tables, os.path.join(out_dir, "b"), previous_totals=previous)
+    assert spark_rows(merged) == spark_rows(recomputed)
