@@ -413,71 +413,124 @@ def patch_users_guarded(users: DataFrame, patches: DataFrame,
                   applied.filter("_applied").select(*PUBLIC_USER_COLUMNS), outcome, rejected)
 
 
-_STATE_SCHEMA = ("user_id string, first_name string, last_name string, bio_description string, "
-                 "display_picture string, cover_photo string, _changed boolean")
+# The guard of a patch reads only the shape of each field: NULL, '' or
+# another value. A user's state is therefore one of 3^5 shapes, and a patch
+# acts as a function on those 243 shapes; composing such functions is
+# associative, which lets one user's patches be split into bounded chunks.
+SHAPE_NULL, SHAPE_EMPTY, SHAPE_VALUE = 0, 1, 2
+SHAPE_STATES = 3 ** len(PATCH_FIELDS)
+
+
+def shape_of(c: Column) -> Column:
+    return (F.when(c.isNull(), F.lit(SHAPE_NULL)).when(c == "", F.lit(SHAPE_EMPTY))
+            .otherwise(F.lit(SHAPE_VALUE)))
+
+
+def shape_code(cols: list[Column]) -> Column:
+    """One int for the shapes of the five fields (base-3 digits)."""
+    code = F.lit(0)
+    for i, c in enumerate(cols):
+        code = code + shape_of(c) * F.lit(3 ** i)
+    return code
+
+
+def _shape_automaton(n_fields: int):
+    """The three grouped pandas steps of the sequential scan. They are built
+    inside one closure so that Spark ships them to the Python workers by
+    value, with no import of this package needed there."""
+    null, empty = SHAPE_NULL, SHAPE_EMPTY
+
+    def tools():
+        import numpy as np
+        powers = 3 ** np.arange(n_fields)
+        table = (np.arange(3 ** n_fields)[:, None] // powers) % 3
+
+        def step(states, patch):
+            shapes = table[states]
+            fires = (((patch == null) & (shapes != null))
+                     | ((patch == empty) & (shapes != empty))).any(axis=-1)
+            moved = np.where(patch == null, shapes, patch) @ powers
+            return np.where(fires, moved, states), fires
+        return np, table, step
+
+    def compose(group: pd.DataFrame) -> pd.DataFrame:
+        """Per (user, chunk): the end state of each of the start states."""
+        np, table, step = tools()
+        group = group.sort_values("seq")
+        states = np.arange(3 ** n_fields)
+        for shapes in group["_pshape"]:
+            states, _ = step(states, table[int(shapes)])
+        return pd.DataFrame({"_uid": [group["_uid"].iloc[0]], "_chunk": [group["_chunk"].iloc[0]],
+                             "_f": [states.astype("int32").tolist()],
+                             "_start": [int(group["_s0"].iloc[0])]})
+
+    def entries(group: pd.DataFrame) -> pd.DataFrame:
+        """Per user: the state on entry to each chunk, in chunk order."""
+        group = group.sort_values("_chunk")
+        state = int(group["_start"].iloc[0])
+        out = []
+        for f in group["_f"]:
+            out.append(state)
+            state = int(f[state])
+        return pd.DataFrame({"_uid": group["_uid"], "_chunk": group["_chunk"], "_entry": out})
+
+    def replay(group: pd.DataFrame) -> pd.DataFrame:
+        """Per (user, chunk): which patches fire, from the entry state."""
+        np, table, step = tools()
+        group = group.sort_values("seq")
+        state = np.array(int(group["_entry"].iloc[0]))
+        fired = []
+        for shapes in group["_pshape"]:
+            state, fires = step(state, table[int(shapes)])
+            fired.append(bool(fires))
+        return pd.DataFrame({"seq": group["seq"], "_applied": fired})
 
+    return compose, entries, replay
 
-def _patch_folder(fields: list[str], columns: list[str]):
-    """The per-user fold, built as a closure so that it is shipped to the
-    Python workers by value together with the fields it needs."""
 
-    def fold(group: pd.DataFrame) -> pd.DataFrame:
-        """One user's patches in ``seq`` order, each guard tested against the
-        state left by the earlier ones."""
-        group = group.sort_values("seq")
-        state = {f: group["_s_" + f].iloc[0] for f in fields}
-        changed = False
-        for row in group.to_dict("records"):
-            fire = False
-            for f in fields:
-                value = row["_p_" + f]
-                current = state[f]
-                value_null, current_null = pd.isna(value), pd.isna(current)
-                if value_null:
-                    fire = fire or not current_null
-                elif value == "":
-                    fire = fire or current_null or current != ""
-            if fire:
-                changed = True
-                for f in fields:
-                    value = row["_p_" + f]
-                    if not pd.isna(value):
-                        state[f] = value
-        out = {"user_id": [group["_uid"].iloc[0]], "_changed": [changed]}
-        for f in fields:
-            out[f] = [None if pd.isna(state[f]) else state[f]]
-        return pd.DataFrame(out)[columns]
-
-    return fold
-
-
-def patch_users_guarded_sequential(users: DataFrame, patches: DataFrame) -> Change:
+def patch_users_guarded_sequential(users: DataFrame, patches: DataFrame,
+                                   chunk_span: int = 1 << 20) -> Change:
     """Every guarded patch in arrival order per user, each guard tested
     against the state after the user's earlier applied patches.
 
-    The recurrence is inherently sequential within one user, so each user's
-    patches are folded in a grouped pandas function; users are spread over
-    tasks by the grouping shuffle.
+    The recurrence is sequential per user, but it only moves through the 243
+    field-shape states, so it runs as a parallel scan: patches are grouped by
+    user and ``seq // chunk_span`` (no group holds more than ``chunk_span``
+    requests), each chunk is composed into a 243-entry state function, each
+    user's chunk functions are chained to find every chunk's entry state, and
+    each chunk is replayed from it to mark the patches that fire. Final field
+    values are then the highest-``seq`` fired non-NULL values, an aggregate.
     """
+    n = len(PATCH_FIELDS)
     typed = patches.select("seq", parse_uuid("user_id").alias("_uid"),
                            *[F.col(f).alias("_p_" + f) for f in PATCH_FIELDS])
     stored = users.select(F.col("user_id").alias("_suid"),
-                          *[F.col(f).alias("_s_" + f) for f in PATCH_FIELDS])
-    paired = typed.join(stored, typed["_uid"] == stored["_suid"], "inner").drop("_suid")
-    columns = [c.split()[0] for c in _STATE_SCHEMA.split(", ")]
-    folded = paired.groupBy("_uid").applyInPandas(_patch_folder(list(PATCH_FIELDS), columns),
-                                                  _STATE_SCHEMA)
-    changed = folded.filter("_changed").drop("_changed")
-    new = changed.select(F.col("user_id").alias("_cuid"),
-                         *[F.col(f).alias("_n_" + f) for f in PATCH_FIELDS])
-    joined = users.join(new, users["user_id"] == new["_cuid"], "left")
+                          shape_code([F.col(f) for f in PATCH_FIELDS]).alias("_s0"))
+    paired = (typed.join(stored, typed["_uid"] == stored["_suid"], "inner").drop("_suid")
+              .withColumn("_pshape", shape_code([F.col("_p_" + f) for f in PATCH_FIELDS]))
+              .withColumn("_chunk", (F.col("seq") / F.lit(chunk_span)).cast("bigint")))
+    steps = paired.select("_uid", "_chunk", "seq", "_pshape", "_s0")
+    compose, chain, replay = _shape_automaton(n)
+    functions = steps.groupBy("_uid", "_chunk").applyInPandas(
+        compose, "_uid string, _chunk bigint, _f array<int>, _start int")
+    entries = functions.groupBy("_uid").applyInPandas(
+        chain, "_uid string, _chunk bigint, _entry int")
+    fired = (steps.join(entries, ["_uid", "_chunk"])
+             .groupBy("_uid", "_chunk").applyInPandas(replay, "seq long, _applied boolean"))
+    applied = paired.join(fired.filter("_applied").select("seq"), "seq", "left_semi")
+    latest = applied.groupBy(F.col("_uid").alias("_cuid")).agg(
+        *[F.max(F.when(F.col("_p_" + f).isNotNull(), F.struct(F.col("seq"), F.col("_p_" + f)
+                                                                .alias("v")))).getField("v")
+          .alias("_n_" + f) for f in PATCH_FIELDS])
+    joined = users.join(latest, users["user_id"] == latest["_cuid"], "left")
     hit = F.col("_cuid").isNotNull()
-    cols = [F.when(hit, F.col("_n_" + c)).otherwise(F.col(c)).alias(c) if c in PATCH_FIELDS
+    cols = [F.coalesce(F.col("_n_" + c), F.col(c)).alias(c) if c in PATCH_FIELDS
             else F.col(c) for c in USERS.names]
-    applied = joined.select(*cols, hit.alias("_hit"))
+    applied_rows = joined.select(*cols, hit.alias("_hit"))
     outcome = typed.select("seq", F.when(F.col("_uid").isNull(), F.lit("invalid user id"))
                            .alias("reason"))
-    return Change(applied.drop("_hit"), applied.filter("_hit").select(*PUBLIC_USER_COLUMNS),
+    return Change(applied_rows.drop("_hit"),
+                  applied_rows.filter("_hit").select(*PUBLIC_USER_COLUMNS),
                   outcome, _split(outcome))
 
 

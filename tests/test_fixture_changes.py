@@ -180,3 +180,20 @@ def test_product_deletes(spark, tables):
                                              4: "not_found", 5: "invalid_id"}
     assert sorted(r.product_id for r in ch.table.collect()) == [1, 2]
     assert [r.product_id for r in ch.returning.collect()] == [3]
+
+
+@pytest.mark.parametrize("span", [1, 2, 1 << 20])
+def test_sequential_chunks_give_the_same_result(spark, tables, span):
+    users, _, _ = tables
+    body = {"first_name": "adam", "last_name": "Reed", "display_picture": "p", "cover_photo": "c"}
+    req = log(spark, "profile_patches", [
+        (1, {**body, "user_id": uid(2), "bio_description": ""}),
+        (2, {**body, "user_id": uid(2), "first_name": "a", "bio_description": "b"}),
+        (3, {**body, "user_id": uid(2), "first_name": "", "bio_description": "b"}),
+        (4, {"user_id": uid(1), "first_name": "Ann"}),
+        (5, {"user_id": uid(3), "first_name": "B", "last_name": "C", "bio_description": "",
+             "display_picture": "", "cover_photo": ""}),
+    ])
+    got = {r.user_id: (r.first_name, r.bio_description) for r in
+           changes.patch_users_guarded_sequential(users, req, chunk_span=span).returning.collect()}
+    assert got == {uid(2): ("", "b"), uid(1): ("Ann", "hi")}
