@@ -60,15 +60,24 @@ def reviews_with_author(reviews: DataFrame, users: DataFrame,
 
 def users_with_products(users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per (account, owned product); an account owning nothing keeps
-    one row with NULL product fields. ``display_name`` is 'first last'."""
+    one row with NULL product fields. ``display_name`` is 'first last'.
+
+    Products drive the join (an owner of very many products is then the
+    streamed, splittable side, not a buffered one); accounts without a
+    product are added by an anti join.
+    """
+    u = users.select("user_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
+                     .alias("display_name"), "email", "cover_photo", "display_picture")
     p = products.select(F.col("user_id").alias("_owner"), "product_id", "product_name",
                         "product_description")
-    joined = users.join(p, users["user_id"] == p["_owner"], "left")
-    return joined.select(
-        "user_id",
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("display_name"),
-        "email", "cover_photo", "display_picture", "product_id", "product_name",
-        "product_description")
+    owned = p.join(u, p["_owner"] == u["user_id"], "inner").drop("_owner")
+    lonely = (u.join(p, u["user_id"] == p["_owner"], "left_anti")
+              .select("*", F.lit(None).cast("bigint").alias("product_id"),
+                      F.lit(None).cast("string").alias("product_name"),
+                      F.lit(None).cast("string").alias("product_description")))
+    cols = ["user_id", "display_name", "email", "cover_photo", "display_picture", "product_id",
+            "product_name", "product_description"]
+    return owned.select(*cols).unionByName(lonely.select(*cols))
 
 
 def search_users(users: DataFrame, term: str) -> DataFrame:

@@ -40,3 +40,26 @@ def first_rows(df: DataFrame, order: list[Column], k: int, name: str = "position
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def running_total(events: DataFrame, key: str, order: str, value: str, name: str,
+                  chunk_span: int = 1 << 20) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` per ``key`` in ``order``
+    (an integer such as ``seq``, unique within a key), current row included.
+
+    Two levels, so that a key with very many events is never one task's
+    work: rows are cut into ``order // chunk_span`` chunks, each chunk's sum
+    is computed, the sums of earlier chunks of the key are added up over the
+    (one row per chunk) summaries, and the running sum inside each chunk
+    completes it.
+    """
+    chunked = events.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_span)).cast("bigint"))
+    sums = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_csum"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(key, "_chunk",
+                          F.coalesce(F.sum("_csum").over(earlier), F.lit(0)).alias("_coff"))
+    inside = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (chunked.join(offsets, [key, "_chunk"])
+            .withColumn(name, F.col("_coff") + F.sum(value).over(inside))
+            .drop("_chunk", "_coff"))

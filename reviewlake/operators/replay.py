@@ -23,12 +23,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import (parse_long, parse_rating, parse_uuid, too_long)
 from reviewlake.operators.changes import (ACCEPTED, DENIED, TOO_LONG, judge_signups,
                                           last_non_null, new_accounts, run_clock)
+from reviewlake.operators.positions import running_total
 from reviewlake.operators.quality import MATCHED, NO_ACCOUNT, login_accounts, validate_logins
 from reviewlake.operators.ratings import distinct_reviews
 from reviewlake.schemas import PATCH_FIELDS, PRODUCT_COLUMNS, REVIEW_COLUMNS, USERS
@@ -202,9 +203,7 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
                    .select(F.col("_pid").alias("reviews_product_id"), "seq",
                            F.lit(0).alias("_delta"), F.lit(True).alias("_is_delete")))
     timeline = ins_events.unionByName(del_events).unionByName(pdel_events)
-    running = Window.partitionBy("reviews_product_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    timeline = (timeline.withColumn("_net", F.sum("_delta").over(running))
+    timeline = (running_total(timeline, "reviews_product_id", "seq", "_delta", "_net")
                 .join(stored_live, "reviews_product_id", "left")
                 .withColumn("_live", F.coalesce("_stored", F.lit(0)) + F.col("_net")))
     product_deleted = _cut(timeline.filter(F.col("_is_delete") & (F.col("_live") == 0))

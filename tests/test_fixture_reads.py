@@ -145,3 +145,17 @@ def test_product_review_summary(tables):
     docs = {r.product_id: r for r in documents.product_review_summary(products, reviews).collect()}
     assert docs[1].results == 3 and docs[1].avgRating[0].average_rating == Decimal("4.66")
     assert docs[3].results == 0 and docs[3].reviews == [] and docs[3].avgRating[0].average_rating is None
+
+
+@pytest.mark.parametrize("span", [1, 3, 1000])
+def test_running_total_matches_cumulative_sum(spark, span):
+    from reviewlake.operators.positions import running_total
+    rows = [("a", s, v) for s, v in zip(range(1, 11), [1, -1, 2, 0, 5, -3, 1, 1, 0, 2])]
+    rows += [("b", 4, 7), ("b", 9, -7)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    got = {(r.k, r.seq): r.total for r in running_total(df, "k", "seq", "v", "total", span).collect()}
+    want, acc = {}, {}
+    for k, s, v in sorted(rows):
+        acc[k] = acc.get(k, 0) + v
+        want[(k, s)] = acc[k]
+    assert got == want
