@@ -152,7 +152,7 @@ def run_owner_product_documents(spark: SparkSession, tables_dir: str,
     out = out_dir or new_run_dir(spark, "owner_product_documents")
     docs = documents.owner_product_documents(load_table(spark, tables_dir, "products"))
     write_json_lines(docs, out)
-    return spark.read.schema(docs.schema).json(out)
+    return docs
 
 
 def run_user_detail(spark: SparkSession, tables_dir: str) -> DataFrame:

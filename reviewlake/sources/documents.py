@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
+# NULL fields written as null; timestamps in UTC to the microsecond.
+JSON_KEEP_NULLS = {"ignoreNullFields": "false",
+                   "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def row_json(cols: list[str]) -> F.Column:
