@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.expressions import (has_text, rating_sums, starts_with_pattern,
-                                              matches_ignore_case, truncated_ratio)
+from reviewlake.functions.expressions import (has_text, matches_ignore_case, rating_sums,
+                                              starts_with_pattern, truncated_ratio, utc_day)
 from reviewlake.operators.positions import first_rows, with_global_position
 from reviewlake.schemas import PRODUCT_COLUMNS
 
@@ -239,3 +239,24 @@ def approx_distinct_reviewers(reviews: DataFrame, relative_error: float = 0.01)
     return (reviews.groupBy("reviews_product_id")
             .agg(F.approx_count_distinct("user_id", rsd=relative_error).cast("double")
                  .alias("reviewers")))
+
+
+def product_rating_histogram(reviews: DataFrame) -> DataFrame:
+    """Per reviewed product id: how many of its reviews gave each rating from
+    1 to 5, and how many carried no rating or one outside that range (each
+    review once). The breakdown shown beside an average."""
+    r = distinct_reviews(reviews, ["reviews_product_id", "rating"])
+    counts = [F.count_if(F.col("rating") == F.lit(k)).alias(f"rating_{k}") for k in range(1, 6)]
+    other = F.count_if(F.col("rating").isNull() | ~F.col("rating").between(1, 5))
+    return r.groupBy("reviews_product_id").agg(*counts, other.alias("other_ratings"))
+
+
+def monthly_product_ratings(reviews: DataFrame) -> DataFrame:
+    """Per reviewed product id and UTC month of creation: review count and
+    one-place truncated average rating (each review once)."""
+    r = distinct_reviews(reviews, ["reviews_product_id", "rating", "created_at"])
+    month = F.trunc(utc_day("created_at"), "month").alias("month")
+    t = r.groupBy("reviews_product_id", month).agg(F.count(F.lit(1)).alias("count"),
+                                                   *rating_sums())
+    return t.select("reviews_product_id", "month", "count",
+                    truncated_ratio("rating_sum", "rated", 1).alias("average_rating"))

@@ -92,3 +92,13 @@ def run_user_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewed product id: estimated number of distinct reviewers."""
     return ratings.approx_distinct_reviewers(load_table(spark, tables_dir, "reviews"))
+
+
+def run_product_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed product id: reviews at each rating 1 to 5, and others."""
+    return ratings.product_rating_histogram(load_table(spark, tables_dir, "reviews"))
+
+
+def run_monthly_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reviewed product id and UTC month: count and truncated average."""
+    return ratings.monthly_product_ratings(load_table(spark, tables_dir, "reviews"))
