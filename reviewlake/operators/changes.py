@@ -115,17 +115,17 @@ def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
               .when(~F.col("_user_known"), F.lit("unknown user"))
               .when(F.col("_rating").isNull(), F.lit("invalid rating")))
     hw = _high_water_col(high_water, reviews, "review_id")
-    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
+    assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
-    outcome = judged.select("seq", accepted.alias("accepted"),
+    outcome = assessed.select("seq", accepted.alias("accepted"),
                             F.when(accepted, F.col("_hw") + F.col("seq")).alias("review_id"),
                             "reason")
-    new_rows = judged.filter(accepted).select(
+    new_rows = assessed.filter(accepted).select(
         (F.col("_hw") + F.col("seq")).alias("review_id"), F.col("_uid").alias("user_id"),
         F.col("_pid").alias("reviews_product_id"), "review_message",
         F.col("_rating").alias("rating"), created_at.alias("created_at"))
     return Change(reviews.select(*REVIEW_COLUMNS).unionByName(new_rows), new_rows, outcome,
-                  _split(outcome), added=new_rows, cached=(judged,))
+                  _split(outcome), added=new_rows, cached=(assessed,))
 
 
 def review_update_winners(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -134,12 +134,12 @@ def review_update_winners(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
                            parse_rating("rating").alias("_rating"), "review_message")
     reason = (F.when(F.col("_rid").isNull(), F.lit("invalid review id"))
               .when(F.col("_rating").isNull(), F.lit("invalid rating")))
-    judged = typed.withColumn("reason", reason)
-    winners = (judged.filter(F.col("reason").isNull()).groupBy("_rid")
+    assessed = typed.withColumn("reason", reason)
+    winners = (assessed.filter(F.col("reason").isNull()).groupBy("_rid")
                .agg(F.max_by(F.struct(F.col("review_message").alias("_msg"),
                                       F.col("_rating").alias("_new_rating")), "seq").alias("_w"))
                .select("_rid", "_w._msg", "_w._new_rating"))
-    outcome = judged.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+    outcome = assessed.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return winners, outcome
 
 
@@ -169,9 +169,9 @@ def valid_delete_ids(deletes: DataFrame, column: str) -> tuple[DataFrame, DataFr
     """(distinct valid ids named, per-request outcome)."""
     typed = deletes.select("seq", parse_long(column).alias("_id"))
     reason = F.when(F.col("_id").isNull(), F.lit(f"invalid {column}"))
-    judged = typed.withColumn("reason", reason)
-    ids = judged.filter(F.col("reason").isNull()).select("_id").distinct()
-    return ids, judged.select("seq", F.col("_id").alias(column), "reason")
+    assessed = typed.withColumn("reason", reason)
+    ids = assessed.filter(F.col("reason").isNull()).select("_id").distinct()
+    return ids, assessed.select("seq", F.col("_id").alias(column), "reason")
 
 
 def delete_reviews(reviews: DataFrame, deletes: DataFrame) -> Change:
@@ -203,17 +203,17 @@ def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
               .when(F.col("product_description").isNull(), F.lit("missing product description"))
               .when(too_long("_image", 250), F.lit(TOO_LONG)))
     hw = _high_water_col(high_water, products, "product_id")
-    judged = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
+    assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
-    outcome = judged.select("seq", accepted.alias("accepted"),
+    outcome = assessed.select("seq", accepted.alias("accepted"),
                             F.when(accepted, F.col("_hw") + F.col("seq")).alias("product_id"),
                             "reason")
-    new_rows = judged.filter(accepted).select(
+    new_rows = assessed.filter(accepted).select(
         (F.col("_hw") + F.col("seq")).alias("product_id"), F.col("_uid").alias("user_id"),
         cut_to("product_name", 150).alias("product_name"), "product_description",
         cut_to("_image", 250).alias("product_image"), created_at.alias("created_at"))
     return Change(products.select(*PRODUCT_COLUMNS).unionByName(new_rows), new_rows, outcome,
-                  _split(outcome), added=new_rows, cached=(judged,))
+                  _split(outcome), added=new_rows, cached=(assessed,))
 
 
 def delete_products(products: DataFrame, reviews: DataFrame, deletes: DataFrame) -> Change:
@@ -225,19 +225,19 @@ def delete_products(products: DataFrame, reviews: DataFrame, deletes: DataFrame)
     typed = with_presence(typed, "product_id", reviews, "reviews_product_id", "_reviewed")
     deletable = typed.filter(F.col("_exists") & ~F.col("_reviewed"))
     first = deletable.groupBy(F.col("product_id").alias("_fid")).agg(F.min("seq").alias("_first"))
-    judged = typed.join(first, typed["product_id"] == first["_fid"], "left").persist()
+    assessed = typed.join(first, typed["product_id"] == first["_fid"], "left").persist()
     outcome_col = (F.when(F.col("product_id").isNull(), F.lit("invalid_id"))
                    .when(~F.col("_exists"), F.lit("not_found"))
                    .when(F.col("_reviewed"), F.lit("has_reviews"))
                    .when(F.col("seq") == F.col("_first"), F.lit("deleted"))
                    .otherwise(F.lit("not_found")))
-    outcome = judged.select("seq", "product_id", outcome_col.alias("outcome"))
-    gone = judged.filter(F.col("seq") == F.col("_first")).select(F.col("_fid").alias("_id"))
+    outcome = assessed.select("seq", "product_id", outcome_col.alias("outcome"))
+    gone = assessed.filter(F.col("seq") == F.col("_first")).select(F.col("_fid").alias("_id"))
     table = products.join(gone, products["product_id"] == gone["_id"], "left_anti")
     returning = products.join(gone, products["product_id"] == gone["_id"], "left_semi")
     rejected = outcome.filter(F.col("outcome") != "deleted").select(
         "seq", F.col("outcome").alias("reason"))
-    return Change(table, returning, outcome, rejected, cached=(judged,))
+    return Change(table, returning, outcome, rejected, cached=(assessed,))
 
 
 def update_products(products: DataFrame, updates: DataFrame) -> Change:
@@ -249,8 +249,8 @@ def update_products(products: DataFrame, updates: DataFrame) -> Change:
               .when(F.col("product_name").isNull(), F.lit("missing product name"))
               .when(F.col("product_description").isNull(), F.lit("missing product description"))
               .when(too_long("product_name", 150), F.lit(TOO_LONG)))
-    judged = typed.withColumn("reason", reason)
-    winners = (judged.filter(F.col("reason").isNull()).groupBy("_pid")
+    assessed = typed.withColumn("reason", reason)
+    winners = (assessed.filter(F.col("reason").isNull()).groupBy("_pid")
                .agg(F.max_by(F.struct(cut_to("product_name", 150).alias("_name"),
                                       F.col("product_description").alias("_desc")), "seq")
                     .alias("_w"))
@@ -263,14 +263,14 @@ def update_products(products: DataFrame, updates: DataFrame) -> Change:
         F.when(hit, F.col("_desc")).otherwise(F.col("product_description"))
         .alias("product_description"),
         "product_image", "created_at", hit.alias("_updated"))
-    outcome = judged.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+    outcome = assessed.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return Change(applied.drop("_updated"), applied.filter("_updated").drop("_updated"),
                   outcome, _split(outcome))
 
 
 # ---------------------------------------------------------------- users
 
-def judge_signups(users: DataFrame, requests: DataFrame,
+def assess_signups(users: DataFrame, requests: DataFrame,
                   namespace: str = SIGNUP_NAMESPACE) -> DataFrame:
     """Each signup with its ``status`` and, when accepted, a new ``user_id``.
 
@@ -293,22 +293,22 @@ def judge_signups(users: DataFrame, requests: DataFrame,
     candidates = base.filter(F.col("_pre").isNull() & ~F.col("_taken"))
     first_ok = (candidates.filter(~F.col("_too_long")).groupBy(F.col("email").alias("_e"))
                 .agg(F.min("seq").alias("_first_ok")))
-    judged = base.join(first_ok, base["email"] == first_ok["_e"], "left")
+    assessed = base.join(first_ok, base["email"] == first_ok["_e"], "left")
     status = (F.when(F.col("_pre").isNotNull(), F.col("_pre"))
               .when(F.col("_taken"), F.lit(USER_EXISTS))
               .when(F.col("_first_ok").isNotNull() & (F.col("seq") > F.col("_first_ok")),
                     F.lit(USER_EXISTS))
               .when(F.col("_too_long"), F.lit(TOO_LONG))
               .otherwise(F.lit(ACCEPTED)))
-    judged = judged.withColumn("status", status)
-    return judged.withColumn(
+    assessed = assessed.withColumn("status", status)
+    return assessed.withColumn(
         "user_id", F.when(F.col("status") == ACCEPTED, derived_uuid(namespace, F.col("seq"))))
 
 
-def new_accounts(judged: DataFrame) -> DataFrame:
+def new_accounts(assessed: DataFrame) -> DataFrame:
     """Users rows for accepted signups: values as sent, cut to 255
     characters, no bio."""
-    return judged.filter(F.col("status") == ACCEPTED).select(
+    return assessed.filter(F.col("status") == ACCEPTED).select(
         "user_id", *[cut_to(c, 255).alias(c) for c in ("first_name", "last_name", "email",
                                                         "password")],
         "cover_photo", "display_picture", F.lit(None).cast("string").alias("bio_description"))
@@ -317,16 +317,16 @@ def new_accounts(judged: DataFrame) -> DataFrame:
 def signup_batch(users: DataFrame, requests: DataFrame,
                  namespace: str = SIGNUP_NAMESPACE) -> Change:
     """Validate signups, refuse emails already taken, create accounts for
-    the rest (see :func:`judge_signups`). Passwords go to the users table
+    the rest (see :func:`assess_signups`). Passwords go to the users table
     only, never to the outcome or the returned rows."""
-    judged = judge_signups(users, requests, namespace).persist()
-    outcome = judged.select("seq", "status", "user_id")
-    new_rows = new_accounts(judged)
+    assessed = assess_signups(users, requests, namespace).persist()
+    outcome = assessed.select("seq", "status", "user_id")
+    new_rows = new_accounts(assessed)
     table = users.select(*USERS.names).unionByName(new_rows)
     rejected = outcome.filter(F.col("status") != ACCEPTED).select(
         "seq", F.col("status").alias("reason"))
     return Change(table, new_rows.select(*PUBLIC_USER_COLUMNS), outcome, rejected,
-                  cached=(judged,))
+                  cached=(assessed,))
 
 
 def last_non_null(fields: list[str]) -> list[Column]:
@@ -355,9 +355,9 @@ def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
     long_field = F.lit(False)
     for f in PATCH_FIELDS:
         long_field = long_field | too_long(f, 255)
-    judged = patches.withColumn("reason", F.when(~allowed, F.lit(DENIED))
+    assessed = patches.withColumn("reason", F.when(~allowed, F.lit(DENIED))
                                 .when(long_field, F.lit(TOO_LONG)))
-    latest = (judged.filter(F.col("reason").isNull())
+    latest = (assessed.filter(F.col("reason").isNull())
               .groupBy(F.col("user_id").alias("_uid")).agg(*[c.alias("_new_" + f) for c, f in
                                                             zip(last_non_null(PATCH_FIELDS),
                                                                 PATCH_FIELDS)]))
@@ -370,7 +370,7 @@ def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
         else:
             cols.append(F.col(c))
     applied = joined.select(*cols, hit.alias("_touched"))
-    outcome = judged.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+    outcome = assessed.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return Change(applied.drop("_touched"),
                   applied.filter("_touched").select(*PUBLIC_USER_COLUMNS),
                   outcome, _split(outcome))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import (parse_long, parse_rating, parse_uuid, too_long)
-from reviewlake.operators.changes import (ACCEPTED, DENIED, TOO_LONG, judge_signups,
+from reviewlake.operators.changes import (ACCEPTED, DENIED, TOO_LONG, assess_signups,
                                           last_non_null, new_accounts, run_clock)
 from reviewlake.operators.positions import running_total
 from reviewlake.operators.quality import MATCHED, NO_ACCOUNT, login_accounts, validate_logins
@@ -85,7 +85,7 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
     outcomes = []
 
     # ------------------------------------------------------------ accounts
-    signups = _cut(judge_signups(users, logs["signup_requests"]))
+    signups = _cut(assess_signups(users, logs["signup_requests"]))
     outcomes.append(_outcome(signups, "signup_requests", F.col("status")))
     created = new_accounts(signups).join(
         signups.select(F.col("user_id").alias("_u"), F.col("seq").alias("_since")),

@@ -254,14 +254,14 @@ def run_clean_reviews_snapshot(spark: SparkSession, tables_dir: str,
     """Split reviews into a clean snapshot and a quarantine with reasons."""
     out = out_dir or new_run_dir(spark, "clean_reviews_snapshot")
     t = _tables(spark, tables_dir)
-    judged = quality.review_quarantine(t["users"], t["products"], t["reviews"])
-    judged.write.parquet(f"{out}/judged")
-    judged = spark.read.parquet(f"{out}/judged")
-    clean = judged.filter(~F.col("quarantined")).select(*REVIEWS.names)
+    assessed = quality.review_quarantine(t["users"], t["products"], t["reviews"])
+    assessed.write.parquet(f"{out}/assessed")
+    assessed = spark.read.parquet(f"{out}/assessed")
+    clean = assessed.filter(~F.col("quarantined")).select(*REVIEWS.names)
     write_snapshot(clean, f"{out}/clean", "review_id",
                    high_water_of(spark, table_path(tables_dir, "reviews"), "review_id"))
-    judged.filter("quarantined").write.parquet(f"{out}/quarantine")
-    return judged.select("review_id", "quarantined", "reasons")
+    assessed.filter("quarantined").write.parquet(f"{out}/quarantine")
+    return assessed.select("review_id", "quarantined", "reasons")
 
 
 # ---------------------------------------------------------------- sources

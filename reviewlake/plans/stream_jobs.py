@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reviewlake.operators.changes import judge_signups, new_accounts
+from reviewlake.operators.changes import assess_signups, new_accounts
 from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS, REVIEW_COLUMNS
 from reviewlake.session import new_run_dir
 from reviewlake.sources.tables import high_water_of, load_table, table_path
@@ -78,14 +78,14 @@ def run_review_requests_stream(spark: SparkSession, tables_dir: str,
     hw = high_water_of(spark, table_path(tables_dir, "reviews"), "review_id").first()[0] or 0
     users = load_table(spark, tables_dir, "users")
     products = load_table(spark, tables_dir, "products")
-    judged = ops.judge_review_requests(stream_table(spark, tables_dir, "review_requests"),
+    assessed = ops.assess_review_requests(stream_table(spark, tables_dir, "review_requests"),
                                        users, products, hw)
-    appended = (judged.filter("accepted")
+    appended = (assessed.filter("accepted")
                 .withColumn("created_at", F.current_timestamp()).select(*REVIEW_COLUMNS))
     _until_caught_up(appended, run_dir, "reviews", "append", path=f"{run_dir}/reviews_appended")
-    _until_caught_up(judged.filter(~F.col("accepted")), run_dir, "quarantine", "append",
+    _until_caught_up(assessed.filter(~F.col("accepted")), run_dir, "quarantine", "append",
                      path=f"{run_dir}/quarantine")
-    _until_caught_up(judged.select("seq", "accepted", "review_id", "reason"), run_dir,
+    _until_caught_up(assessed.select("seq", "accepted", "review_id", "reason"), run_dir,
                      "outcome", "append", path=f"{run_dir}/outcome")
     return spark.read.parquet(f"{run_dir}/outcome")
 
@@ -105,10 +105,10 @@ def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
         if earlier is not None:
             known = known.unionByName(
                 earlier.filter(F.col("batch_id") < batch_id).select("email"))
-        judged = judge_signups(known, batch)
+        assessed = assess_signups(known, batch)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        new_accounts(judged).select("*", tag).write.mode("append").parquet(accounts)
-        judged.select("seq", "status", "user_id", tag).write.mode("append").parquet(outcomes)
+        new_accounts(assessed).select("*", tag).write.mode("append").parquet(accounts)
+        assessed.select("seq", "status", "user_id", tag).write.mode("append").parquet(outcomes)
 
     _until_caught_up(stream_table(spark, tables_dir, "signup_requests"), run_dir, "signups",
                      "append", sink)

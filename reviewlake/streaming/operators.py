@@ -54,7 +54,7 @@ def ratings_view(totals: DataFrame) -> DataFrame:
                          truncated_ratio("rating_sum", "rated", 1).alias("average_rating"))
 
 
-def judge_review_requests(requests: DataFrame, users: DataFrame, products: DataFrame,
+def assess_review_requests(requests: DataFrame, users: DataFrame, products: DataFrame,
                           high_water: int) -> DataFrame:
     """Per request: typed fields, ``accepted``, ``review_id`` (``high_water
     + seq``) and ``reason``. Stream-static left joins against the key
