@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import has_text, rating_sums, truncated_ratio
-from reviewlake.operators.ratings import (CATALOG_COLUMNS, activity_rows, distinct_reviews,
+from reviewlake.operators.ratings import (CATALOG_COLUMNS, distinct_reviews,
                                           user_product_totals)
 from reviewlake.schemas import PRODUCT_COLUMNS, PUBLIC_USER_COLUMNS, REVIEW_COLUMNS
 from reviewlake.sources.documents import status_documents
@@ -38,20 +38,31 @@ def user_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) -> Da
     """Per account: ``user`` (public columns), ``activity`` (per reviewed
     existing product, sorted by product id, ``user_id`` being the owner),
     ``userReviewsCount`` and ``userRatingsCount``. Accounts that never
-    reviewed get ``[]`` and zeros. Reviews are read once."""
+    reviewed get ``[]`` and zeros.
+
+    One pass: per (reviewer, product) totals are left-joined to products and
+    reduced per reviewer once, summing the counts over all their reviews and
+    listing only products that exist.
+    """
     totals = user_product_totals(reviews)
-    counts = totals.groupBy(F.col("user_id").alias("_uid")).agg(
-        F.sum("written").alias("_written"), F.sum("rated").alias("_rated"))
-    activity = (activity_rows(products, totals)
-                .groupBy(F.col("reviewer_id").alias("_rid"))
-                .agg(sorted_list("product_id", ACTIVITY_FIELDS).alias("activity")))
+    p = products.select(F.col("product_id").alias("_pid"), "product_name",
+                        "product_description", "product_image", F.col("user_id").alias("_owner"))
+    pairs = totals.join(p, totals["reviews_product_id"] == p["_pid"], "left")
+    entry = F.when(F.col("_pid").isNotNull(), F.struct(
+        F.col("_pid").alias("product_id"), "product_name", "product_description",
+        "product_image", "count",
+        truncated_ratio("rating_sum", "rated", 1).alias("average_rating"),
+        "latest_review_date", F.col("_owner").alias("user_id")))
+    per_user = pairs.groupBy(F.col("user_id").alias("_uid")).agg(
+        F.sum("written").alias("_written"), F.sum("rated").alias("_rated"),
+        F.sort_array(F.collect_list(entry)).alias("_entries"))
+    activity = F.transform("_entries", lambda r: F.struct(*[r[c].alias(c) for c in ACTIVITY_FIELDS]))
     u = users.select(*PUBLIC_USER_COLUMNS)
-    out = (u.join(counts, u["user_id"] == counts["_uid"], "left")
-           .join(activity, u["user_id"] == activity["_rid"], "left"))
+    out = u.join(per_user, u["user_id"] == per_user["_uid"], "left")
     return out.select(
         "user_id",
         F.struct(*[u[c] for c in PUBLIC_USER_COLUMNS]).alias("user"),
-        or_empty(F.col("activity")).alias("activity"),
+        or_empty(activity).alias("activity"),
         F.struct(F.coalesce("_written", F.lit(0)).cast("bigint").alias("count")).alias("userReviewsCount"),
         F.struct(F.coalesce("_rated", F.lit(0)).cast("bigint").alias("count")).alias("userRatingsCount"))
 
