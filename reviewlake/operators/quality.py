@@ -194,30 +194,51 @@ def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, check) for every check that applies to the
     table, zero counts included: distinct rows (by key) for row checks;
-    repeated key values, plus one if any key is NULL, for primary keys."""
+    repeated key values, plus one if any key is NULL, for primary keys.
+
+    One keyed pass per table: each row is reduced to violation flags, and a
+    single aggregation by key yields the copies of each key and whether any
+    copy breaks a row check; foreign keys use the orphan key values.
+    """
     counts = []
-    nn = check_not_null(tables)
-    counts.append(nn.groupBy("table_name").agg(F.count_distinct("row_id").alias("n"))
-                  .withColumn("check_name", F.lit("not_null")))
-    ml = check_max_length(tables)
-    counts.append(ml.groupBy("table_name").agg(F.count_distinct("row_id").alias("n"))
-                  .withColumn("check_name", F.lit("max_length")))
-    rr = check_rating_range(tables["reviews"])
-    counts.append(rr.agg(F.count_distinct("review_id").alias("n"))
-                  .withColumn("table_name", F.lit("reviews"))
-                  .withColumn("check_name", F.lit("rating_range")))
-    pk = check_primary_key(tables)
-    counts.append(pk.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("check_name", F.lit("primary_key")))
-    fk = check_foreign_key(tables)
-    counts.append(fk.groupBy("table_name").agg(F.count_distinct("row_id").alias("n"))
-                  .withColumn("check_name", F.lit("foreign_key")))
-    found = _union_all([c.select("table_name", "check_name", "n") for c in counts])
-    spark = found.sparkSession
-    applicable = spark.createDataFrame(applicable_checks(), "table_name string, check_name string")
-    return (applicable.join(found, ["table_name", "check_name"], "left")
-            .select("table_name", "check_name",
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")))
+    for table, key in KEYS.items():
+        df = tables[table]
+        not_null = F.lit(False)
+        for c in REQUIRED[table]:
+            not_null = not_null | F.col(c).isNull()
+        flags = {"not_null": not_null}
+        if table in MAX_LENGTHS:
+            too = F.lit(False)
+            for c, limit in MAX_LENGTHS[table].items():
+                too = too | too_long(c, limit)
+            flags["max_length"] = too
+        if table == "reviews":
+            flags["rating_range"] = (F.col("rating").isNotNull()
+                                     & ~F.col("rating").between(RATING_MIN, RATING_MAX))
+        for fk_table, column, parent, parent_column in FOREIGN_KEYS:
+            if fk_table == table:
+                df = flag_orphans(df, column, tables[parent], parent_column, f"_fk_{column}")
+        fk_cols = [c for c in df.columns if c.startswith("_fk_")]
+        if fk_cols:
+            any_fk = F.lit(False)
+            for c in fk_cols:
+                any_fk = any_fk | F.col(c)
+            flags["foreign_key"] = any_fk
+        names = list(flags)
+        per_key = (df.select(F.col(key).alias("_key"), *[c.alias(n) for n, c in flags.items()])
+                   .groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"),
+                                        *[F.max(n).alias(n) for n in names]))
+        present = F.col("_key").isNotNull()
+        summary = per_key.agg(
+            *[F.count_if(present & F.col(n)).alias(n) for n in names],
+            (F.count_if(present & (F.col("_copies") > 1))
+             + F.max(F.when(~present, 1).otherwise(0))).alias("primary_key"))
+        for n in names + ["primary_key"]:
+            counts.append(summary.select(F.lit(table).alias("table_name"),
+                                         F.lit(n).alias("check_name"),
+                                         F.coalesce(F.col(n), F.lit(0)).cast("bigint")
+                                         .alias("violations")))
+    return _union_all(counts)
 
 
 def applicable_checks() -> list[tuple[str, str]]:
