@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reviewlake.operators.changes import assess_signups, new_accounts
-from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS, REVIEW_COLUMNS
+from reviewlake.operators import changes
+from reviewlake.operators.changes import assess_signups, new_accounts, run_clock
+from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS
 from reviewlake.session import new_run_dir
-from reviewlake.sources.tables import high_water_of, load_table, table_path
+from reviewlake.sources.tables import (commit_attempt, committed_attempt, high_water_of,
+                                       load_table, new_attempt, table_path)
 from reviewlake.streaming import operators as ops
 from reviewlake.streaming.sources import stream_table
 
@@ -48,6 +50,43 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _once_per_batch(spark: SparkSession, run_dir: str,
+                    write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
+    """A micro-batch sink whose outputs are committed exactly once per batch
+    id: they go to a fresh attempt folder, and a commit marker naming it is
+    written last. A batch replayed after a failure finds its marker and is
+    skipped, or, if it never committed, writes a new attempt beside the old."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{run_dir}/batches/{batch_id:012d}"
+        if committed_attempt(spark, folder) is not None:
+            return
+        name, attempt = new_attempt(folder)
+        write(batch, batch_id, attempt)
+        commit_attempt(spark, folder, name)
+    return sink
+
+
+def _committed(spark: SparkSession, run_dir: str, output: str,
+               before: int | None = None) -> DataFrame | None:
+    """Union of one output over committed micro-batches (optionally only
+    those with a lower batch id). Only the list of committed attempt folders,
+    one name per batch, passes through the Spark driver."""
+    try:
+        markers = (spark.read.text(f"{run_dir}/batches/*/_COMMITTED")
+                   .select(F.input_file_name().alias("marker"), "value").collect())
+    except AnalysisException:
+        return None
+    paths = []
+    for m in markers:
+        folder = m.marker.rsplit("/_COMMITTED", 1)[0]
+        batch_id = int(folder.rsplit("/", 1)[-1])
+        if before is None or batch_id < before:
+            paths.append(f"{folder}/{m.value}/{output}")
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
 def run_live_product_ratings(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Per-product review counts and one-place truncated averages, updated
@@ -73,46 +112,55 @@ def run_daily_review_counts_stream(spark: SparkSession, tables_dir: str,
 def run_review_requests_stream(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Type and check review requests as they arrive; accepted reviews are
-    appended to the reviews table, rejected requests quarantined."""
+    appended to the reviews table (``reviews`` of each committed batch),
+    rejected requests quarantined with reasons (``quarantine``).
+
+    Each micro-batch is checked like a batch of the log: users and products
+    are probed with the batch's distinct keys, never shuffled to it. Ids are
+    the snapshot's high-water mark plus ``seq``, so they never collide."""
     run_dir = out_dir or new_run_dir(spark, "review_requests_stream")
-    hw = high_water_of(spark, table_path(tables_dir, "reviews"), "review_id").first()[0] or 0
+    reviews_path = table_path(tables_dir, "reviews")
+    hw = high_water_of(spark, reviews_path, "review_id").first()[0] or 0
     users = load_table(spark, tables_dir, "users")
     products = load_table(spark, tables_dir, "products")
-    assessed = ops.assess_review_requests(stream_table(spark, tables_dir, "review_requests"),
-                                       users, products, hw)
-    appended = (assessed.filter("accepted")
-                .withColumn("created_at", F.current_timestamp()).select(*REVIEW_COLUMNS))
-    _until_caught_up(appended, run_dir, "reviews", "append", path=f"{run_dir}/reviews_appended")
-    _until_caught_up(assessed.filter(~F.col("accepted")), run_dir, "quarantine", "append",
-                     path=f"{run_dir}/quarantine")
-    _until_caught_up(assessed.select("seq", "accepted", "review_id", "reason"), run_dir,
-                     "outcome", "append", path=f"{run_dir}/outcome")
-    return spark.read.parquet(f"{run_dir}/outcome")
+    reviews = load_table(spark, tables_dir, "reviews")
+    mark = spark.createDataFrame([(hw,)], "high_water bigint")
+
+    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
+        change = changes.insert_reviews(reviews, users, products, batch, run_clock(), mark)
+        change.returning.write.parquet(f"{attempt}/reviews")
+        change.outcome.write.parquet(f"{attempt}/outcome")
+        (batch.join(change.rejected, "seq")
+         .write.parquet(f"{attempt}/quarantine"))
+        change.release()
+
+    _until_caught_up(stream_table(spark, tables_dir, "review_requests"), run_dir, "requests",
+                     "append", _once_per_batch(spark, run_dir, write))
+    return _committed(spark, run_dir, "outcome")
 
 
 def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Validate signups as they arrive; emails taken by stored accounts or by
     signups accepted in earlier micro-batches (kept on disk, so across
-    restarts) are refused; accepted accounts are appended to the users table."""
+    restarts) are refused; accepted accounts are appended to the users table
+    (``accounts`` of each committed batch)."""
     run_dir = out_dir or new_run_dir(spark, "signup_requests_stream")
     users = load_table(spark, tables_dir, "users")
-    accounts, outcomes = f"{run_dir}/accounts", f"{run_dir}/outcome"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
         known = users.select("email")
-        earlier = _read_or_none(spark, accounts)
+        earlier = _committed(spark, run_dir, "accounts", before=batch_id)
         if earlier is not None:
-            known = known.unionByName(
-                earlier.filter(F.col("batch_id") < batch_id).select("email"))
-        assessed = assess_signups(known, batch)
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        new_accounts(assessed).select("*", tag).write.mode("append").parquet(accounts)
-        assessed.select("seq", "status", "user_id", tag).write.mode("append").parquet(outcomes)
+            known = known.unionByName(earlier.select("email"))
+        assessed = assess_signups(known, batch).persist()
+        new_accounts(assessed).write.parquet(f"{attempt}/accounts")
+        assessed.select("seq", "status", "user_id").write.parquet(f"{attempt}/outcome")
+        assessed.unpersist()
 
     _until_caught_up(stream_table(spark, tables_dir, "signup_requests"), run_dir, "signups",
-                     "append", sink)
-    return spark.read.parquet(outcomes).select("seq", "status", "user_id").dropDuplicates(["seq"])
+                     "append", _once_per_batch(spark, run_dir, write))
+    return _committed(spark, run_dir, "outcome")
 
 
 def run_profile_patches_stream(spark: SparkSession, tables_dir: str,

@@ -5,7 +5,7 @@ Stateful results (counts, last values) are kept by Spark's state store and
 emitted in update mode; each micro-batch's updates are appended under its
 batch id. A micro-batch replayed after a failure recomputes identical rows,
 so reading the latest batch per key gives every key once and counts nothing
-twice. Stateless streams use the exactly-once file sink.
+twice. The request journal uses the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.expressions import (parse_long, parse_rating, parse_uuid, rating_sums,
-                                              too_long, truncated_ratio, utc_day)
-from reviewlake.operators.changes import DENIED, TOO_LONG, last_non_null
+from reviewlake.functions.expressions import rating_sums, too_long, truncated_ratio, utc_day
+from reviewlake.operators.changes import last_non_null
 from reviewlake.schemas import PATCH_FIELDS, PUBLIC_USER_COLUMNS, REQUEST_LOGS
 from reviewlake.sources.documents import JSON_KEEP_NULLS
 
@@ -54,32 +53,6 @@ def ratings_view(totals: DataFrame) -> DataFrame:
                          truncated_ratio("rating_sum", "rated", 1).alias("average_rating"))
 
 
-def assess_review_requests(requests: DataFrame, users: DataFrame, products: DataFrame,
-                          high_water: int) -> DataFrame:
-    """Per request: typed fields, ``accepted``, ``review_id`` (``high_water
-    + seq``) and ``reason``. Stream-static left joins against the key
-    columns of the (static) snapshots."""
-    typed = requests.select("seq", parse_long("reviews_product_id").alias("_pid"),
-                            parse_uuid("user_id").alias("_uid"),
-                            parse_rating("rating").alias("_rating"), "review_message")
-    pk = products.select(F.col("product_id").alias("_known_pid"))
-    uk = users.select(F.col("user_id").alias("_known_uid"))
-    j = (typed.join(pk, typed["_pid"] == pk["_known_pid"], "left")
-         .join(uk, F.col("_uid") == uk["_known_uid"], "left"))
-    reason = (F.when(F.col("_pid").isNull(), F.lit("invalid product id"))
-              .when(F.col("_known_pid").isNull(), F.lit("unknown product"))
-              .when(F.col("_uid").isNull(), F.lit("invalid user id"))
-              .when(F.col("_known_uid").isNull(), F.lit("unknown user"))
-              .when(F.col("_rating").isNull(), F.lit("invalid rating")))
-    accepted = reason.isNull()
-    return j.select("seq", accepted.alias("accepted"),
-                    F.when(accepted, F.lit(high_water).cast("bigint") + F.col("seq"))
-                    .alias("review_id"),
-                    reason.alias("reason"), F.col("_uid").alias("user_id"),
-                    F.col("_pid").alias("reviews_product_id"), "review_message",
-                    F.col("_rating").alias("rating"))
-
-
 def accepted_patch_state(patches: DataFrame) -> DataFrame:
     """Running last non-NULL value per user and field over allowed patches
     (caller is the account; no field over 255 characters)."""
@@ -91,15 +64,6 @@ def accepted_patch_state(patches: DataFrame) -> DataFrame:
     return ok.groupBy("user_id").agg(*last_non_null(PATCH_FIELDS))
 
 
-def patch_reasons(patches: DataFrame) -> DataFrame:
-    allowed = F.coalesce(F.col("actor_id") == F.col("user_id"), F.lit(False))
-    long_field = F.lit(False)
-    for f in PATCH_FIELDS:
-        long_field = long_field | too_long(f, 255)
-    return patches.select("seq", F.when(~allowed, F.lit(DENIED))
-                          .when(long_field, F.lit(TOO_LONG)).alias("reason"))
-
-
 def overlay_users(users: DataFrame, state: DataFrame) -> DataFrame:
     """Accounts touched by the patch state, in their final public form."""
     s = state.select(F.col("user_id").alias("_uid"),

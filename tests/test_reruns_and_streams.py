@@ -83,3 +83,19 @@ def test_catalog_refresh_from_previous_totals_equals_recompute(spark, small_tabl
     merged = change_jobs.run_catalog_after_review_changes(
         spark, small_tables, os.path.join(out_dir, "b"), previous_totals=previous)
     assert spark_rows(merged) == spark_rows(recomputed)
+
+
+def test_review_request_stream_equals_batch_and_resumes(spark, small_tables, out_dir):
+    want = spark_rows(change_jobs.run_insert_reviews(spark, small_tables,
+                                                     os.path.join(out_dir, "batch")))
+    run = os.path.join(out_dir, "stream")
+    assert spark_rows(stream_jobs.run_review_requests_stream(spark, small_tables, run)) == want
+    assert spark_rows(stream_jobs.run_review_requests_stream(spark, small_tables, run)) == want
+
+
+def test_signup_stream_equals_batch(spark, small_tables, out_dir):
+    want = spark_rows(change_jobs.run_signup_batch(spark, small_tables,
+                                                   os.path.join(out_dir, "batch")))
+    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, small_tables,
+                                                            os.path.join(out_dir, "stream")))
+    assert got == want
