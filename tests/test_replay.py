@@ -62,3 +62,43 @@ def test_snapshots(replayed):
     users = {r.email: r for r in replayed.users.collect()}
     assert "cd@example.com" in users and users["bo@example.com"].first_name == "Bea"
     assert replayed.users.filter(F.col("password").isNull()).count() == 0
+
+
+def _only(spark, tables, keep):
+    from reviewlake.sources.tables import load_table
+    return {n: (load_table(spark, tables, n) if n == keep else
+                spark.createDataFrame([], schema)) for n, schema in REQUEST_LOGS.items()}
+
+
+@pytest.mark.parametrize("log_name", ["review_requests", "product_deletes", "review_updates",
+                                      "signup_requests"])
+def test_single_log_replay_matches_batch_job(spark, small_tables, log_name):
+    from reviewlake.operators import changes
+    from reviewlake.sources.tables import load_table
+    users, products, reviews = (load_table(spark, small_tables, n)
+                                for n in ("users", "products", "reviews"))
+    phw = products.agg(F.max("product_id").alias("high_water"))
+    rhw = reviews.agg(F.max("review_id").alias("high_water"))
+    clock = changes.run_clock(dt.datetime(2025, 1, 1))
+    result = replay_request_logs(users, products, reviews, _only(spark, small_tables, log_name),
+                                 phw, rhw, clock)
+    status = {r.seq: r.status for r in result.outcome.collect()}
+    log = load_table(spark, small_tables, log_name)
+    if log_name == "review_requests":
+        batch = changes.insert_reviews(reviews, users, products, log, clock, rhw)
+        assert {r.seq for r in batch.outcome.collect() if r.accepted} == \
+            {s for s, v in status.items() if v == "accepted"}
+        assert sorted(result.reviews.collect()) == sorted(batch.table.collect())
+    elif log_name == "product_deletes":
+        batch = changes.delete_products(products, reviews, log)
+        assert {r.seq: r.outcome for r in batch.outcome.collect()} == status
+        assert sorted(result.products.collect()) == sorted(batch.table.collect())
+    elif log_name == "review_updates":
+        batch = changes.update_reviews(reviews, log)
+        assert {r.seq for r in batch.outcome.collect() if r.accepted} >= \
+            {s for s, v in status.items() if v == "accepted"}
+        assert sorted(result.reviews.collect()) == sorted(batch.table.collect())
+    else:
+        batch = changes.signup_batch(users, log)
+        assert {r.seq: r.status for r in batch.outcome.collect()} == status
+        assert sorted(result.users.collect()) == sorted(batch.table.collect())
