@@ -159,3 +159,11 @@ def test_running_total_matches_cumulative_sum(spark, span):
         acc[k] = acc.get(k, 0) + v
         want[(k, s)] = acc[k]
     assert got == want
+
+
+@pytest.mark.parametrize("page", [1, 2, 3])
+def test_offset_page_same_by_top_k_and_by_positions(tables, page):
+    users, _, _ = tables
+    by_top_k = paging.users_offset_page(users, page, 2).collect()
+    by_positions = paging.users_offset_page(users, page, 2, top_k_limit=0).collect()
+    assert by_top_k == by_positions
