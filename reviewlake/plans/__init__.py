@@ -1,0 +1,23 @@
+"""Jobs over a tables folder, by name."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name; each takes (spark, tables_dir) plus optional
+    keyword parameters and returns its result as a DataFrame."""
+    from reviewlake.plans import catalog_jobs, change_jobs, read_jobs, replay_jobs, stream_jobs
+    found = {}
+    for module in (catalog_jobs, read_jobs, change_jobs, replay_jobs, stream_jobs):
+        for name in dir(module):
+            if name.startswith("run_"):
+                found[name[len("run_"):]] = getattr(module, name)
+    return found
+
+
+def run_job(spark: SparkSession, name: str, tables_dir: str, **params) -> DataFrame:
+    return jobs()[name](spark, tables_dir, **params)
