@@ -14,8 +14,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for module in (catalog_jobs, read_jobs, change_jobs, replay_jobs, stream_jobs):
         for name in dir(module):
-            if name.startswith("run_"):
-                found[name[len("run_"):]] = getattr(module, name)
+            job = getattr(module, name)
+            if name.startswith("run_") and getattr(job, "__module__", "") == module.__name__:
+                found[name[len("run_"):]] = job
     return found
 
 
