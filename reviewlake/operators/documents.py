@@ -17,7 +17,8 @@ from reviewlake.functions.expressions import has_text, rating_sums, truncated_ra
 from reviewlake.operators.ratings import (CATALOG_COLUMNS, distinct_reviews,
                                           user_product_totals)
 from reviewlake.schemas import PRODUCT_COLUMNS, PUBLIC_USER_COLUMNS, REVIEW_COLUMNS
-from reviewlake.sources.documents import status_documents
+from reviewlake.operators.positions import running_total
+from reviewlake.sources.documents import JSON_KEEP_NULLS, status_documents
 
 ACTIVITY_FIELDS = ["product_name", "product_description", "product_image", "count",
                    "average_rating", "latest_review_date", "product_id", "user_id"]
@@ -118,3 +119,31 @@ def owner_product_documents(products: DataFrame) -> DataFrame:
 
 def catalog_document_columns() -> list[str]:
     return list(CATALOG_COLUMNS)
+
+
+def product_review_pages(users: DataFrame, reviews: DataFrame, size: int,
+                         chunk_span: int = 1 << 20) -> DataFrame:
+    """Each product's reviews, with author first name and picture, in pages
+    of ``size`` by review id: one row per (product, page) with the page's
+    review count, the product's total and ``rows`` as a JSON array.
+
+    The bounded form of a product's review list: ranks inside a product
+    come from a two-level running count (chunked by review id), so a product
+    holding a large share of all reviews is ranked by many tasks, and every
+    grouped list holds at most ``size`` reviews.
+    """
+    if size < 1:
+        raise ValueError("page size must be at least 1")
+    r = distinct_reviews(reviews)
+    authors = users.select(F.col("user_id").alias("_author"), "first_name", "display_picture")
+    listed = (r.join(authors, r["user_id"] == authors["_author"], "left").drop("_author")
+              .withColumn("_one", F.lit(1)))
+    ranked = running_total(listed, "reviews_product_id", "review_id", "_one", "_rank", chunk_span)
+    paged = ranked.withColumn("page", (F.floor((F.col("_rank") - 1) / size) + 1).cast("bigint"))
+    pages = paged.groupBy("reviews_product_id", "page").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.to_json(sorted_list("review_id", REVIEW_WITH_AUTHOR_FIELDS), JSON_KEEP_NULLS).alias("rows"))
+    totals = r.groupBy(F.col("reviews_product_id").alias("_p")).agg(
+        F.count(F.lit(1)).alias("total"))
+    return (pages.join(totals, pages["reviews_product_id"] == totals["_p"])
+            .select("reviews_product_id", "page", "reviews", "total", "rows"))

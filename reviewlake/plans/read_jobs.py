@@ -173,6 +173,13 @@ def run_product_review_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return documents.product_review_summary(t["products"], t["reviews"])
 
 
+def run_product_review_pages(spark: SparkSession, tables_dir: str,
+                             size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Every product's reviews with authors, in JSON pages of ``size``."""
+    t = _tables(spark, tables_dir)
+    return documents.product_review_pages(t["users"], t["reviews"], size)
+
+
 # ---------------------------------------------------------------- validation and audits
 
 def run_validate_signups(spark: SparkSession, tables_dir: str) -> DataFrame:

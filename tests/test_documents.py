@@ -61,3 +61,26 @@ def test_product_review_summary(spark, folder):
     assert sorted_rows((d.product_id, d.avgRating[0].average_rating) for d in docs) == \
         duck_rows(con, reference_sql("product_average_rating"))
     assert all(d.results == len(d.reviews) for d in docs)
+
+
+@pytest.mark.parametrize("size, span", [(7, 1 << 20), (3, 50)])
+def test_product_review_pages_cover_each_review_once(spark, folder, size, span):
+    import json
+    from reviewlake.operators.documents import product_review_pages
+    from reviewlake.sources.tables import load_table
+    users, reviews = load_table(spark, folder, "users"), load_table(spark, folder, "reviews")
+    pages = product_review_pages(users, reviews, size, chunk_span=span).collect()
+    con = duck_connect(folder)
+    want = duck_rows(con, reference_sql("reviews_with_author"))
+    seen, by_product = [], {}
+    for p in pages:
+        rows = json.loads(p.rows)
+        assert len(rows) == p.reviews <= size
+        by_product.setdefault(p.reviews_product_id, []).append((p.page, [r["review_id"] for r in rows]))
+        seen += [r["review_id"] for r in rows]
+    assert sorted(seen) == sorted(w[0] for w in want)
+    for pid, ps in by_product.items():
+        ps.sort()
+        assert [n for n, _ in ps] == list(range(1, len(ps) + 1))
+        ids = [i for _, chunk in ps for i in chunk]
+        assert ids == sorted(ids)
