@@ -118,8 +118,8 @@ def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
     assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
     outcome = assessed.select("seq", accepted.alias("accepted"),
-                            F.when(accepted, F.col("_hw") + F.col("seq")).alias("review_id"),
-                            "reason")
+                              F.when(accepted, F.col("_hw") + F.col("seq")).alias("review_id"),
+                              "reason")
     new_rows = assessed.filter(accepted).select(
         (F.col("_hw") + F.col("seq")).alias("review_id"), F.col("_uid").alias("user_id"),
         F.col("_pid").alias("reviews_product_id"), "review_message",
@@ -206,8 +206,8 @@ def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
     assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
     accepted = F.col("reason").isNull()
     outcome = assessed.select("seq", accepted.alias("accepted"),
-                            F.when(accepted, F.col("_hw") + F.col("seq")).alias("product_id"),
-                            "reason")
+                              F.when(accepted, F.col("_hw") + F.col("seq")).alias("product_id"),
+                              "reason")
     new_rows = assessed.filter(accepted).select(
         (F.col("_hw") + F.col("seq")).alias("product_id"), F.col("_uid").alias("user_id"),
         cut_to("product_name", 150).alias("product_name"), "product_description",
@@ -271,7 +271,7 @@ def update_products(products: DataFrame, updates: DataFrame) -> Change:
 # ---------------------------------------------------------------- users
 
 def assess_signups(users: DataFrame, requests: DataFrame,
-                  namespace: str = SIGNUP_NAMESPACE) -> DataFrame:
+                   namespace: str = SIGNUP_NAMESPACE) -> DataFrame:
     """Each signup with its ``status`` and, when accepted, a new ``user_id``.
 
     Checks in order, first failure wins: missing credentials, email shape,
