@@ -4,6 +4,8 @@ return the final result read back from what the stream wrote.
 
 Each job checkpoints under its run folder, so running it again on the same
 folder resumes where it stopped: no request is lost or applied twice.
+``files_per_batch`` sets how many new files one micro-batch takes (one keeps
+strict file order; raise it for tables of many files).
 """
 
 from __future__ import annotations
@@ -88,11 +90,13 @@ def _committed(spark: SparkSession, run_dir: str, output: str,
 
 
 def run_live_product_ratings(spark: SparkSession, tables_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None,
+                             files_per_batch: int = 1) -> DataFrame:
     """Per-product review counts and one-place truncated averages, updated
     after every arrival batch of reviews."""
     run_dir = out_dir or new_run_dir(spark, "live_product_ratings")
-    totals = ops.review_totals_stream(stream_table(spark, tables_dir, "reviews"))
+    reviews = stream_table(spark, tables_dir, "reviews", files_per_batch)
+    totals = ops.review_totals_stream(reviews)
     updates = f"{run_dir}/updates"
     _until_caught_up(totals, run_dir, "ratings", "update",
                      lambda b, i: _append_batch(updates)(ops.ratings_view(b), i))
@@ -100,17 +104,20 @@ def run_live_product_ratings(spark: SparkSession, tables_dir: str,
 
 
 def run_daily_review_counts_stream(spark: SparkSession, tables_dir: str,
-                                   out_dir: str | None = None) -> DataFrame:
+                                   out_dir: str | None = None,
+                                   files_per_batch: int = 1) -> DataFrame:
     """Reviews per product and UTC day, late arrivals counted in their day."""
     run_dir = out_dir or new_run_dir(spark, "daily_review_counts_stream")
-    counts = ops.daily_counts_stream(stream_table(spark, tables_dir, "reviews"))
+    reviews = stream_table(spark, tables_dir, "reviews", files_per_batch)
+    counts = ops.daily_counts_stream(reviews)
     updates = f"{run_dir}/updates"
     _until_caught_up(counts, run_dir, "daily", "update", _append_batch(updates))
     return ops.latest_per_key(spark.read.parquet(updates), ["reviews_product_id", "day"])
 
 
 def run_review_requests_stream(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None,
+                               files_per_batch: int = 1) -> DataFrame:
     """Type and check review requests as they arrive; accepted reviews are
     appended to the reviews table (``reviews`` of each committed batch),
     rejected requests quarantined with reasons (``quarantine``).
@@ -134,13 +141,15 @@ def run_review_requests_stream(spark: SparkSession, tables_dir: str,
          .write.parquet(f"{attempt}/quarantine"))
         change.release()
 
-    _until_caught_up(stream_table(spark, tables_dir, "review_requests"), run_dir, "requests",
-                     "append", _once_per_batch(spark, run_dir, write))
+    requests = stream_table(spark, tables_dir, "review_requests", files_per_batch)
+    _until_caught_up(requests, run_dir, "requests", "append",
+                     _once_per_batch(spark, run_dir, write))
     return _committed(spark, run_dir, "outcome")
 
 
 def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None,
+                               files_per_batch: int = 1) -> DataFrame:
     """Validate signups as they arrive; emails taken by stored accounts or by
     signups accepted in earlier micro-batches (kept on disk, so across
     restarts) are refused; accepted accounts are appended to the users table
@@ -158,18 +167,21 @@ def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
         assessed.select("seq", "status", "user_id").write.parquet(f"{attempt}/outcome")
         assessed.unpersist()
 
-    _until_caught_up(stream_table(spark, tables_dir, "signup_requests"), run_dir, "signups",
-                     "append", _once_per_batch(spark, run_dir, write))
+    requests = stream_table(spark, tables_dir, "signup_requests", files_per_batch)
+    _until_caught_up(requests, run_dir, "signups", "append",
+                     _once_per_batch(spark, run_dir, write))
     return _committed(spark, run_dir, "outcome")
 
 
 def run_profile_patches_stream(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None,
+                               files_per_batch: int = 1) -> DataFrame:
     """Keep accounts current as profile edits arrive, allowing only each
     account's own caller; returns the touched accounts in final form."""
     run_dir = out_dir or new_run_dir(spark, "profile_patches_stream")
     users = load_table(spark, tables_dir, "users")
-    state = ops.accepted_patch_state(stream_table(spark, tables_dir, "profile_patches"))
+    patches = stream_table(spark, tables_dir, "profile_patches", files_per_batch)
+    state = ops.accepted_patch_state(patches)
     updates = f"{run_dir}/users_updates"
     _until_caught_up(state, run_dir, "patches", "update",
                      lambda b, i: _append_batch(updates)(ops.overlay_users(users, b), i))
@@ -177,10 +189,11 @@ def run_profile_patches_stream(spark: SparkSession, tables_dir: str,
 
 
 def run_request_log_ingest(spark: SparkSession, tables_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None,
+                           files_per_batch: int = 1) -> DataFrame:
     """Merge the nine request logs, read as streams, into one journal."""
     run_dir = out_dir or new_run_dir(spark, "request_log_ingest")
-    streams = [ops.journal_rows(stream_table(spark, tables_dir, name), name)
+    streams = [ops.journal_rows(stream_table(spark, tables_dir, name, files_per_batch), name)
                for name in REQUEST_LOGS]
     journal = reduce(lambda a, b: a.unionByName(b), streams)
     _until_caught_up(journal, run_dir, "journal", "append", path=f"{run_dir}/journal")
