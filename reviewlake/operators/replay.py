@@ -228,15 +228,21 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
                                     product_deleted["_key"], "left")
                     .filter(F.col("_at").isNull() | (F.col("_at") > F.col("_since")))
                     .drop("_key", "_at"))
-    outcomes.append(_outcome(rdel, "review_deletes",
+    # Reviews that finally exist: stored ones and inserts whose product was
+    # still there. A delete naming a refused insert found nothing.
+    final_since = (_since(stored, "review_id", F.lit(0))
+                   .unionByName(accepted_new.select(F.col("review_id").alias("_key"),
+                                                    F.col("_since").cast("bigint"))))
+    rdel_final = _exists_at(rdel, "_rid", final_since, "_final_known")
+    first_delete = review_deleted.withColumnRenamed("_key", "_fk").withColumnRenamed("_at", "_fat")
+    rdel_final = rdel_final.join(first_delete, F.col("_rid") == F.col("_fk"), "left")
+    outcomes.append(_outcome(rdel_final, "review_deletes",
                              F.when(F.col("_rid").isNull(), F.lit("invalid review_id"))
-                             .when(~F.col("_review_known"), F.lit("not_found"))
+                             .when(~F.col("_final_known"), F.lit("not_found"))
+                             .when(F.col("seq") > F.col("_fat"), F.lit("not_found"))
                              .otherwise(F.lit(ACCEPTED))))
 
     # Review updates: valid id and rating, review alive when the update came.
-    final_since = (_since(stored, "review_id", F.lit(0))
-                   .unionByName(accepted_new.select(F.col("review_id").alias("_key"),
-                                                    F.col("_since").cast("bigint"))))
     rupd = logs["review_updates"].select("seq", parse_long("review_id").alias("_rid"),
                                          parse_rating("rating").alias("_rating"),
                                          "review_message")

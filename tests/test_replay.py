@@ -40,6 +40,8 @@ def replayed(spark):
         (12, "review_requests", {"reviews_product_id": "1", "user_id": uid(3), "rating": "5"}),
         (13, "product_deletes", {"product_id": "1"}),
         (14, "profile_patches", {"actor_id": uid(3), "user_id": uid(3), "first_name": "Bea"}),
+        (15, "review_deletes", {"review_id": "4"}),
+        (16, "review_deletes", {"review_id": "7"}),
     ]
     high = spark.createDataFrame([(3,)], "high_water bigint")
     rhigh = spark.createDataFrame([(5,)], "high_water bigint")
@@ -51,7 +53,7 @@ def test_outcomes(replayed):
     assert got == {1: "deleted", 2: "unknown product", 3: "accepted", 4: "accepted",
                    5: "deleted", 6: "accepted", 7: "not_found", 8: "not_found", 9: "matched",
                    10: "accepted", 11: "matched", 12: "accepted", 13: "has_reviews",
-                   14: "accepted"}
+                   14: "accepted", 15: "not_found", 16: "not_found"}
 
 
 def test_snapshots(replayed):
