@@ -85,10 +85,11 @@ def with_presence(requests: DataFrame, req_col: str, parent: DataFrame, parent_c
     return joined.drop(f"_{flag}_key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _high_water_col(high_water: DataFrame | None, table: DataFrame, key: str) -> DataFrame:
-    if high_water is not None:
-        return high_water.select(F.col("high_water").cast("bigint").alias("_hw"))
-    return table.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("_hw"))
+def _high_water(high_water: int | None, table: DataFrame, key: str) -> Column:
+    """The id high-water mark as a literal: given, or the table's largest id."""
+    if high_water is None:
+        high_water = table.agg(F.max(key)).first()[0] or 0
+    return F.lit(int(high_water)).cast("bigint")
 
 
 def _split(outcome: DataFrame, reason: str = "reason") -> DataFrame:
@@ -99,7 +100,7 @@ def _split(outcome: DataFrame, reason: str = "reason") -> DataFrame:
 
 def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
                    requests: DataFrame, created_at: Column | None = None,
-                   high_water: DataFrame | None = None) -> Change:
+                   high_water: int | None = None) -> Change:
     """Type and check new reviews, give accepted ones ids above the high-water
     mark and append them. Repeat reviews and reviews of one's own product
     are allowed; identical requests under different ``seq`` each count."""
@@ -114,8 +115,8 @@ def insert_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
               .when(F.col("_uid").isNull(), F.lit("invalid user id"))
               .when(~F.col("_user_known"), F.lit("unknown user"))
               .when(F.col("_rating").isNull(), F.lit("invalid rating")))
-    hw = _high_water_col(high_water, reviews, "review_id")
-    assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
+    assessed = (typed.withColumn("reason", reason)
+                .withColumn("_hw", _high_water(high_water, reviews, "review_id")).persist())
     accepted = F.col("reason").isNull()
     outcome = assessed.select("seq", accepted.alias("accepted"),
                               F.when(accepted, F.col("_hw") + F.col("seq")).alias("review_id"),
@@ -187,7 +188,7 @@ def delete_reviews(reviews: DataFrame, deletes: DataFrame) -> Change:
 
 def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
                     created_at: Column | None = None,
-                    high_water: DataFrame | None = None) -> Change:
+                    high_water: int | None = None) -> Change:
     """Check owner, name, description and image, then append accepted
     products with ids above the high-water mark and one creation time.
     A missing image is stored as ''; values are cut to their limits."""
@@ -202,8 +203,8 @@ def insert_products(products: DataFrame, users: DataFrame, requests: DataFrame,
               .when(too_long("product_name", 150), F.lit(TOO_LONG))
               .when(F.col("product_description").isNull(), F.lit("missing product description"))
               .when(too_long("_image", 250), F.lit(TOO_LONG)))
-    hw = _high_water_col(high_water, products, "product_id")
-    assessed = typed.withColumn("reason", reason).crossJoin(F.broadcast(hw)).persist()
+    assessed = (typed.withColumn("reason", reason)
+                .withColumn("_hw", _high_water(high_water, products, "product_id")).persist())
     accepted = F.col("reason").isNull()
     outcome = assessed.select("seq", accepted.alias("accepted"),
                               F.when(accepted, F.col("_hw") + F.col("seq")).alias("product_id"),
@@ -539,7 +540,7 @@ def patch_users_guarded_sequential(users: DataFrame, patches: DataFrame,
 def changed_reviews(reviews: DataFrame, users: DataFrame, products: DataFrame,
                     new_reviews: DataFrame, updates: DataFrame, deletes: DataFrame,
                     created_at: Column | None = None,
-                    high_water: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                    high_water: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(next reviews snapshot, the accepted new reviews): stored reviews
     minus valid deletes, with accepted updates applied, plus accepted new
     reviews."""

@@ -68,8 +68,8 @@ def users_all_pages(users: DataFrame, size: int) -> DataFrame:
     JSON array of public columns with NULLs kept."""
     _check_size(size)
     pages = _pack_pages(_page_rows(users, size))
-    total = users.agg(F.count(F.lit(1)).alias("count"))
-    return pages.crossJoin(F.broadcast(total)).select("page", "count", "rows")
+    total = users.count()
+    return pages.select("page", F.lit(total).cast("bigint").alias("count"), "rows")
 
 
 def users_offset_page(users: DataFrame, page: int, size: int,
@@ -92,10 +92,9 @@ def users_offset_page(users: DataFrame, page: int, size: int,
     else:
         wanted = _page_rows(users, size)
     packed = _pack_pages(wanted.filter(F.col("page") == F.lit(page)))
-    total = users.agg(F.count(F.lit(1)).alias("count"))
+    total = users.count()
     # A global aggregate always yields one row: the page, or NULL past the end.
-    rows = packed.agg(F.max("rows").alias("rows"))
-    return total.crossJoin(rows).select("count", "rows")
+    return packed.agg(F.lit(total).cast("bigint").alias("count"), F.max("rows").alias("rows"))
 
 
 def table_row_counts(users: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def _exists_at(requests: DataFrame, req_key: str, since: DataFrame, flag: str,
 
 
 def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFrame,
-                        logs: dict[str, DataFrame], product_high_water: DataFrame,
-                        review_high_water: DataFrame,
+                        logs: dict[str, DataFrame], product_high_water: int,
+                        review_high_water: int,
                         created_at: Column | None = None) -> Replay:
     created_at = created_at if created_at is not None else run_clock()
     outcomes = []
@@ -129,7 +129,6 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
                              if c in PATCH_FIELDS else F.col(c) for c in USERS.names])
 
     # ------------------------------------------------------------ products
-    phw = product_high_water.select(F.col("high_water").cast("bigint").alias("_phw"))
     preq = logs["product_requests"].select(
         "seq", parse_uuid("user_id").alias("_owner"), "product_name", "product_description",
         F.coalesce("product_image", F.lit("")).alias("_image"))
@@ -140,7 +139,8 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
                   .when(too_long("product_name", 150), F.lit(TOO_LONG))
                   .when(F.col("product_description").isNull(), F.lit("missing product description"))
                   .when(too_long("_image", 250), F.lit(TOO_LONG)))
-    preq = preq.withColumn("_reason", pin_reason).crossJoin(F.broadcast(phw))
+    preq = (preq.withColumn("_reason", pin_reason)
+            .withColumn("_phw", F.lit(int(product_high_water)).cast("bigint")))
     outcomes.append(_outcome(preq, "product_requests",
                              F.coalesce(F.col("_reason"), F.lit(ACCEPTED))))
     preq = _cut(preq)
@@ -153,7 +153,6 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
         new_products.select(F.col("product_id").alias("_key"), F.col("_since").cast("bigint")))
 
     # ------------------------------------------------------------ reviews
-    rhw = review_high_water.select(F.col("high_water").cast("bigint").alias("_rhw"))
     rreq = logs["review_requests"].select(
         "seq", parse_long("reviews_product_id").alias("_pid"), parse_uuid("user_id").alias("_uid"),
         parse_rating("rating").alias("_rating"), "review_message")
@@ -164,7 +163,8 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
                   .when(F.col("_uid").isNull(), F.lit("invalid user id"))
                   .when(~F.col("_user_known"), F.lit("unknown user"))
                   .when(F.col("_rating").isNull(), F.lit("invalid rating")))
-    rreq = _cut(rreq.withColumn("_reason", rin_reason).crossJoin(F.broadcast(rhw)))
+    rreq = _cut(rreq.withColumn("_reason", rin_reason)
+                .withColumn("_rhw", F.lit(int(review_high_water)).cast("bigint")))
     candidates = rreq.filter(F.col("_reason").isNull()).select(
         (F.col("_rhw") + F.col("seq")).alias("review_id"), F.col("_uid").alias("user_id"),
         F.col("_pid").alias("reviews_product_id"), "review_message",

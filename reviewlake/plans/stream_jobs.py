@@ -127,14 +127,13 @@ def run_review_requests_stream(spark: SparkSession, tables_dir: str,
     the snapshot's high-water mark plus ``seq``, so they never collide."""
     run_dir = out_dir or new_run_dir(spark, "review_requests_stream")
     reviews_path = table_path(tables_dir, "reviews")
-    hw = high_water_of(spark, reviews_path, "review_id").first()[0] or 0
+    hw = high_water_of(spark, reviews_path, "review_id")
     users = load_table(spark, tables_dir, "users")
     products = load_table(spark, tables_dir, "products")
     reviews = load_table(spark, tables_dir, "reviews")
-    mark = spark.createDataFrame([(hw,)], "high_water bigint")
 
     def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
-        change = changes.insert_reviews(reviews, users, products, batch, run_clock(), mark)
+        change = changes.insert_reviews(reviews, users, products, batch, run_clock(), hw)
         change.returning.write.parquet(f"{attempt}/reviews")
         change.outcome.write.parquet(f"{attempt}/outcome")
         (batch.join(change.rejected, "seq")

@@ -25,17 +25,17 @@ def write_status_document(df: DataFrame, key: str, name: str, path: str) -> None
     the driver ever holds all rows.
     """
     cols = df.columns
-    first = df.agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    body = (df.crossJoin(F.broadcast(first))
-            .select(F.lit(1).alias("_section"), F.col(key).cast("string").alias("_order"),
-                    F.concat(F.when(F.col(key) == F.col("_first"), F.lit("")).otherwise(F.lit(",")),
-                             row_json(cols)).alias("value")))
-    header = first.select(
-        F.lit(0).alias("_section"), F.lit(None).cast("string").alias("_order"),
-        F.concat(F.lit('{"status":"success","results":'), F.col("_n").cast("string"),
-                 F.lit(',"data":{"' + name + '":[')).alias("value"))
-    footer = first.select(F.lit(2).alias("_section"), F.lit(None).cast("string").alias("_order"),
-                          F.lit("]}}").alias("value"))
+    # Two numbers reach the Spark driver: the first key and the row count.
+    stats = df.agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n")).first()
+    first_key, count = stats["_first"], stats["_n"]
+    body = df.select(F.lit(1).alias("_section"), F.col(key).cast("string").alias("_order"),
+                     F.concat(F.when(F.col(key) == F.lit(first_key), F.lit(""))
+                              .otherwise(F.lit(",")), row_json(cols)).alias("value"))
+    spark = df.sparkSession
+    header = spark.createDataFrame(
+        [(0, None, '{"status":"success","results":' + str(count) + ',"data":{"' + name + '":[')],
+        "_section int, _order string, value string")
+    footer = spark.createDataFrame([(2, None, "]}}")], "_section int, _order string, value string")
     lines = header.unionByName(body).unionByName(footer)
     (lines.orderBy("_section", "_order").select("value")
      .write.mode("errorifexists").text(path))

@@ -63,53 +63,48 @@ def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def write_snapshot(df: DataFrame, path: str, key: str | None = None,
-                   high_water: DataFrame | None = None) -> None:
+                   high_water: int | None = None) -> None:
     """Write ``df`` as a new snapshot at ``path``, failing if it exists.
 
     Rows are sorted by ``key`` within each file so that Parquet statistics let
     point lookups skip row groups. For an integer serial key the id high-water
-    mark is recorded beside the data: ``high_water`` (a one-row frame, kept
-    by the caller from the previous mark and any new ids) or else the largest
-    id written, so an id freed by a delete is never handed out again.
+    mark is recorded beside the data: ``high_water`` (kept by the caller from
+    the previous mark and any new ids) or else the largest id written, so an
+    id freed by a delete is never handed out again.
     """
     out = df.sortWithinPartitions(key) if key else df
     out.write.mode("errorifexists").parquet(path)
     if key is not None and _is_serial(df, key):
+        spark = df.sparkSession
         if high_water is None:
-            high_water = df.sparkSession.read.parquet(path).agg(F.max(key).alias("high_water"))
-        (high_water.select(F.col("high_water").cast("bigint")).coalesce(1)
+            high_water = spark.read.parquet(path).agg(F.max(key)).first()[0] or 0
+        (spark.createDataFrame([(int(high_water),)], "high_water bigint").coalesce(1)
          .write.mode("errorifexists").json(f"{path}/{HIGH_WATER_FOLDER}"))
 
 
-def next_high_water(previous: DataFrame, added: DataFrame | None, key: str) -> DataFrame:
+def next_high_water(previous: int, added: DataFrame | None, key: str) -> int:
     """The mark after a batch: the previous mark, raised by any new ids."""
     if added is None:
-        return previous.select("high_water")
-    top = added.agg(F.max(key).alias("_top"))
-    return previous.crossJoin(top).select(
-        F.greatest(F.col("high_water"), F.col("_top")).alias("high_water"))
+        return previous
+    top = added.agg(F.max(key)).first()[0]
+    return previous if top is None else max(previous, int(top))
 
 
 def _is_serial(df: DataFrame, key: str) -> bool:
     return df.schema[key].dataType.typeName() in ("long", "integer")
 
 
-def high_water_of(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """One-row DataFrame ``high_water``: the recorded mark beside a snapshot,
-    or the largest stored id when the snapshot carries none."""
+def high_water_of(spark: SparkSession, path: str, key: str) -> int:
+    """The id high-water mark of a snapshot: the mark recorded beside it (or
+    the largest stored id, if larger), or the largest stored id when the
+    snapshot carries none; 0 for an empty snapshot."""
+    stored = spark.read.parquet(path).agg(F.max(key)).first()[0] or 0
     try:
-        recorded = spark.read.schema("high_water bigint").json(f"{path}/{HIGH_WATER_FOLDER}")
-        recorded.schema  # resolves the path
-        stored = spark.read.parquet(path).agg(F.max(key).alias("m"))
-        return (stored.crossJoin(recorded.agg(F.max("high_water").alias("r")))
-                .select(F.greatest("m", "r").alias("high_water")))
+        recorded = (spark.read.schema("high_water bigint").json(f"{path}/{HIGH_WATER_FOLDER}")
+                    .agg(F.max("high_water")).first()[0])
     except AnalysisException:
-        return spark.read.parquet(path).agg(F.max(key).alias("high_water"))
-
-
-def table_high_water(df: DataFrame, key: str) -> DataFrame:
-    """One-row DataFrame ``high_water`` = largest key in ``df`` (0 if empty)."""
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("high_water"))
+        recorded = None
+    return max(int(stored), int(recorded or 0))
 
 
 def committed_attempt(spark: SparkSession, run_dir: str) -> str | None:

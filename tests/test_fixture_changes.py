@@ -78,7 +78,7 @@ def test_review_insert_rejects_bad_ratings(spark, tables, rating):
 def test_review_insert_unknown_product_and_id_above_deleted(spark, tables):
     users, products, reviews = tables
     deleted = changes.delete_reviews(reviews, log(spark, "review_deletes", [(1, {"review_id": "5"})]))
-    high = reviews.agg({"review_id": "max"}).withColumnRenamed("max(review_id)", "high_water")
+    high = reviews.agg({"review_id": "max"}).first()[0]
     req = log(spark, "review_requests", [
         (2, {"reviews_product_id": "99", "user_id": uid(1), "rating": "3"}),
         (3, {"reviews_product_id": " 2 ", "user_id": uid(3), "rating": " 4 ", "review_message": ""})])

@@ -43,9 +43,7 @@ def replayed(spark):
         (15, "review_deletes", {"review_id": "4"}),
         (16, "review_deletes", {"review_id": "7"}),
     ]
-    high = spark.createDataFrame([(3,)], "high_water bigint")
-    rhigh = spark.createDataFrame([(5,)], "high_water bigint")
-    return replay_request_logs(users, products, reviews, logs_from(spark, rows), high, rhigh)
+    return replay_request_logs(users, products, reviews, logs_from(spark, rows), 3, 5)
 
 
 def test_outcomes(replayed):
@@ -79,8 +77,8 @@ def test_single_log_replay_matches_batch_job(spark, small_tables, log_name):
     from reviewlake.sources.tables import load_table
     users, products, reviews = (load_table(spark, small_tables, n)
                                 for n in ("users", "products", "reviews"))
-    phw = products.agg(F.max("product_id").alias("high_water"))
-    rhw = reviews.agg(F.max("review_id").alias("high_water"))
+    phw = products.agg(F.max("product_id")).first()[0]
+    rhw = reviews.agg(F.max("review_id")).first()[0]
     clock = changes.run_clock(dt.datetime(2025, 1, 1))
     result = replay_request_logs(users, products, reviews, _only(spark, small_tables, log_name),
                                  phw, rhw, clock)
