@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +14,21 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key). Rows are range
-    partitioned and sorted in parallel; each partition's size is counted, the
-    running offsets of those counts (one row per partition) are broadcast,
-    and a row's position is its partition offset plus its rank within the
-    partition. The sorted rows are checkpointed once so that both uses see
-    the same partitioning, also after an executor is lost.
+    partitioned and sorted in parallel and tagged with their partition and
+    their rank inside it; the tagged rows are written once to a fresh folder
+    under the session's checkpoint folder, which cuts the lineage (a lost
+    executor's work is re-read, never re-sorted differently). Each
+    partition's size is counted, the running offsets of those counts (one row
+    per partition) are broadcast, and a row's position is its partition's
+    offset plus its rank.
     """
-    work_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    spark = df.sparkSession
+    folder = f"{work_root(spark).rstrip('/')}/positions/{uuid.uuid4().hex}"
+    (df.orderBy(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(folder))
+    tagged = spark.read.parquet(folder)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_pid", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))

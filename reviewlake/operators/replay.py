@@ -21,6 +21,7 @@ asked to delete.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,11 +48,14 @@ class Replay:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a log-sized intermediate in the checkpoint folder. It is
-    read by several later steps; cutting its lineage keeps their plans small
-    and lets a lost executor's work be re-read instead of recomputed."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a log-sized intermediate once to a fresh folder under the
+    session's checkpoint folder and read it back. Several later steps read
+    it; cutting its lineage keeps their plans small, and a lost executor's
+    work is re-read instead of recomputed."""
+    spark = df.sparkSession
+    folder = f"{work_root(spark).rstrip('/')}/replay/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _outcome(df: DataFrame, log_name: str, status: Column) -> DataFrame:
