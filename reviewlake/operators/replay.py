@@ -108,7 +108,8 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
     lj = (logins.join(reasons, logins["seq"] == reasons["_lseq"])
           .join(stored_match, F.col("email") == F.col("_se"), "left")
           .join(new_match, F.col("email") == F.col("_ne"), "left"))
-    found = F.col("login_user_id").isNotNull() | (F.col("_nsince") < F.col("seq"))
+    found = (F.col("login_user_id").isNotNull()
+             | F.coalesce(F.col("_nsince") < F.col("seq"), F.lit(False)))
     outcomes.append(_outcome(lj, "login_requests",
                              F.when(F.col("reason").isNotNull(), F.col("reason"))
                              .when(~found, F.lit(NO_ACCOUNT)).otherwise(F.lit(MATCHED))))
@@ -225,8 +226,11 @@ def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFram
     rj = rreq.join(product_deleted.withColumnRenamed("_key", "_dk"),
                    F.col("_pid") == F.col("_dk"), "left")
     late = F.col("_at").isNotNull() & (F.col("_at") < F.col("seq"))
-    rin_status = (F.when(F.col("_reason").isNotNull(), F.col("_reason"))
-                  .when(late, F.lit("unknown product")).otherwise(F.lit(ACCEPTED)))
+    # A product deleted before the request is unknown to it; that check
+    # comes before the user and rating checks.
+    rin_status = (F.when(F.col("_pid").isNotNull() & F.col("_product_known") & late,
+                         F.lit("unknown product"))
+                  .otherwise(F.coalesce(F.col("_reason"), F.lit(ACCEPTED))))
     outcomes.append(_outcome(rj, "review_requests", rin_status))
     accepted_new = (candidates.join(product_deleted, candidates["reviews_product_id"] ==
                                     product_deleted["_key"], "left")
