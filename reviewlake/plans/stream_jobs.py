@@ -152,7 +152,9 @@ def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
     """Validate signups as they arrive; emails taken by stored accounts or by
     signups accepted in earlier micro-batches (kept on disk, so across
     restarts) are refused; accepted accounts are appended to the users table
-    (``accounts`` of each committed batch)."""
+    (``accounts`` of each committed batch). Files are taken in arrival order,
+    which for a request log is ``seq`` order; within a micro-batch the lowest
+    ``seq`` of an email wins."""
     run_dir = out_dir or new_run_dir(spark, "signup_requests_stream")
     users = load_table(spark, tables_dir, "users")
 

@@ -99,3 +99,51 @@ def test_signup_stream_equals_batch(spark, small_tables, out_dir):
     got = spark_rows(stream_jobs.run_signup_requests_stream(spark, small_tables,
                                                             os.path.join(out_dir, "stream")))
     assert got == want
+
+
+def _split_log(spark, small_tables, target, name, parts=3):
+    """A tables folder whose ``name`` log is stored as several files, in seq
+    ranges, beside single-file copies of the snapshots."""
+    import time
+    log = spark.read.parquet(f"{small_tables}/{name}.parquet")
+    bounds = log.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
+    edges = [None] + bounds + [None]
+    # Written one after another, as a log arrives: file order is seq order.
+    for low, high in zip(edges, edges[1:]):
+        part = log
+        if low is not None:
+            part = part.filter(log.seq > low)
+        if high is not None:
+            part = part.filter(log.seq <= high)
+        part.coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
+        time.sleep(1.1)
+    for table in ("users", "products", "reviews"):
+        spark.read.parquet(f"{small_tables}/{table}.parquet").write.parquet(
+            f"{target}/{table}.parquet")
+
+
+def test_signup_stream_over_many_batches_equals_batch(spark, small_tables, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    _split_log(spark, small_tables, tables, "signup_requests")
+    want = spark_rows(change_jobs.run_signup_batch(spark, tables, os.path.join(out_dir, "b")))
+    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, tables,
+                                                            os.path.join(out_dir, "s")))
+    assert got == want
+
+
+def test_review_request_stream_over_many_batches_equals_batch(spark, small_tables, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    _split_log(spark, small_tables, tables, "review_requests")
+    want = spark_rows(change_jobs.run_insert_reviews(spark, tables, os.path.join(out_dir, "b")))
+    got = spark_rows(stream_jobs.run_review_requests_stream(spark, tables,
+                                                            os.path.join(out_dir, "s")))
+    assert got == want
+
+
+def test_profile_stream_over_many_batches_equals_batch(spark, small_tables, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    _split_log(spark, small_tables, tables, "profile_patches")
+    want = spark_rows(change_jobs.run_profile_edit_batch(spark, tables, os.path.join(out_dir, "b")))
+    got = spark_rows(stream_jobs.run_profile_patches_stream(spark, tables,
+                                                            os.path.join(out_dir, "s")))
+    assert got == want
