@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from reviewlake.functions.expressions import (all_present, cut_to, derived_uuid,
                                               is_distinct, is_valid_email, parse_long,
                                               parse_rating, parse_uuid, too_long)
 from reviewlake.operators.quality import INVALID_EMAIL, MISSING
+from reviewlake.operators.positions import running_total
 from reviewlake.operators.ratings import distinct_reviews
 from reviewlake.schemas import (PATCH_FIELDS, PRODUCT_COLUMNS, PUBLIC_USER_COLUMNS,
                                 REVIEW_COLUMNS, USERS)
@@ -435,72 +435,46 @@ def shape_code(cols: list[Column]) -> Column:
     return code
 
 
-def _shape_automaton(n_fields: int):
-    """The three grouped pandas steps of the sequential scan. They are built
-    inside one closure so that Spark ships them to the Python workers by
-    value, with no import of this package needed there."""
-    null, empty = SHAPE_NULL, SHAPE_EMPTY
-
-    def tools():
-        import numpy as np
-        powers = 3 ** np.arange(n_fields)
-        table = (np.arange(3 ** n_fields)[:, None] // powers) % 3
-
-        def step(states, patch):
-            shapes = table[states]
-            fires = (((patch == null) & (shapes != null))
-                     | ((patch == empty) & (shapes != empty))).any(axis=-1)
-            moved = np.where(patch == null, shapes, patch) @ powers
-            return np.where(fires, moved, states), fires
-        return np, table, step
-
-    def compose(group: pd.DataFrame) -> pd.DataFrame:
-        """Per (user, chunk): the end state of each of the start states."""
-        np, table, step = tools()
-        group = group.sort_values("seq")
-        states = np.arange(3 ** n_fields)
-        for shapes in group["_pshape"]:
-            states, _ = step(states, table[int(shapes)])
-        return pd.DataFrame({"_uid": [group["_uid"].iloc[0]], "_chunk": [group["_chunk"].iloc[0]],
-                             "_f": [states.astype("int32").tolist()],
-                             "_start": [int(group["_s0"].iloc[0])]})
-
-    def entries(group: pd.DataFrame) -> pd.DataFrame:
-        """Per user: the state on entry to each chunk, in chunk order."""
-        group = group.sort_values("_chunk")
-        state = int(group["_start"].iloc[0])
-        out = []
-        for f in group["_f"]:
-            out.append(state)
-            state = int(f[state])
-        return pd.DataFrame({"_uid": group["_uid"], "_chunk": group["_chunk"], "_entry": out})
-
-    def replay(group: pd.DataFrame) -> pd.DataFrame:
-        """Per (user, chunk): which patches fire, from the entry state."""
-        np, table, step = tools()
-        group = group.sort_values("seq")
-        state = np.array(int(group["_entry"].iloc[0]))
-        fired = []
-        for shapes in group["_pshape"]:
-            state, fires = step(state, table[int(shapes)])
-            fired.append(bool(fires))
-        return pd.DataFrame({"seq": group["seq"], "_applied": fired})
-
-    return compose, entries, replay
+def _digit(code: Column, i: int) -> Column:
+    """The i-th field's shape in a state code (its base-3 digit)."""
+    return (code / F.lit(3 ** i)).cast("int") % F.lit(3)
+
+
+def _fires(state: Column, patch: Column, n_fields: int) -> Column:
+    """The guard: some field is patched NULL over a non-NULL value, or ''
+    over anything but ''."""
+    out = F.lit(False)
+    for i in range(n_fields):
+        s_i, p_i = _digit(state, i), _digit(patch, i)
+        out = (out | ((p_i == SHAPE_NULL) & (s_i != SHAPE_NULL))
+               | ((p_i == SHAPE_EMPTY) & (s_i != SHAPE_EMPTY)))
+    return out
+
+
+def _step(state: Column, patch: Column, n_fields: int) -> Column:
+    """The state after one patch: unchanged unless the guard fires; then each
+    field takes the patch's shape, or keeps its own where the patch is NULL."""
+    moved = F.lit(0)
+    for i in range(n_fields):
+        s_i, p_i = _digit(state, i), _digit(patch, i)
+        moved = moved + F.when(p_i == SHAPE_NULL, s_i).otherwise(p_i) * F.lit(3 ** i)
+    return F.when(_fires(state, patch, n_fields), moved).otherwise(state)
 
 
 def patch_users_guarded_sequential(users: DataFrame, patches: DataFrame,
-                                   chunk_span: int = 1 << 20) -> Change:
+                                   chunk_rows: int = 1024) -> Change:
     """Every guarded patch in arrival order per user, each guard tested
     against the state after the user's earlier applied patches.
 
     The recurrence is sequential per user, but it only moves through the 243
-    field-shape states, so it runs as a parallel scan: patches are grouped by
-    user and ``seq // chunk_span`` (no group holds more than ``chunk_span``
-    requests), each chunk is composed into a 243-entry state function, each
-    user's chunk functions are chained to find every chunk's entry state, and
-    each chunk is replayed from it to mark the patches that fire. Final field
-    values are then the highest-``seq`` fired non-NULL values, an aggregate.
+    field-shape states, so it runs as a parallel scan, entirely in Spark's
+    higher-order functions: each user's patches are ranked (a two-level
+    running count) and cut into chunks of ``chunk_rows``; each chunk is
+    composed into a 243-entry state function; each user's chunk functions
+    are chained to find every chunk's entry state; and each chunk is replayed
+    from it to mark the patches that fire. No list holds more than
+    ``chunk_rows`` patches (or one function per chunk of a user). Final
+    field values are then the highest-``seq`` fired non-NULL values.
     """
     n = len(PATCH_FIELDS)
     typed = patches.select("seq", parse_uuid("user_id").alias("_uid"),
@@ -509,15 +483,48 @@ def patch_users_guarded_sequential(users: DataFrame, patches: DataFrame,
                           shape_code([F.col(f) for f in PATCH_FIELDS]).alias("_s0"))
     paired = (typed.join(stored, typed["_uid"] == stored["_suid"], "inner").drop("_suid")
               .withColumn("_pshape", shape_code([F.col("_p_" + f) for f in PATCH_FIELDS]))
-              .withColumn("_chunk", (F.col("seq") / F.lit(chunk_span)).cast("bigint")))
-    steps = paired.select("_uid", "_chunk", "seq", "_pshape", "_s0")
-    compose, chain, replay = _shape_automaton(n)
-    functions = steps.groupBy("_uid", "_chunk").applyInPandas(
-        compose, "_uid string, _chunk bigint, _f array<int>, _start int")
-    entries = functions.groupBy("_uid").applyInPandas(
-        chain, "_uid string, _chunk bigint, _entry int")
-    fired = (steps.join(entries, ["_uid", "_chunk"])
-             .groupBy("_uid", "_chunk").applyInPandas(replay, "seq long, _applied boolean"))
+              .withColumn("_one", F.lit(1)))
+    ranked = running_total(paired, "_uid", "seq", "_one", "_rank")
+    steps = ranked.select("_uid", "seq", "_pshape", "_s0",
+                          ((F.col("_rank") - 1) / F.lit(chunk_rows)).cast("bigint").alias("_chunk"))
+
+    chunks = steps.groupBy("_uid", "_chunk").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "_pshape"))).alias("_ps"),
+        F.first("_s0").alias("_start"))
+    identity = F.sequence(F.lit(0), F.lit(SHAPE_STATES - 1))
+    functions = chunks.select("_uid", "_chunk", "_start", "_ps", F.aggregate(
+        "_ps", identity,
+        lambda acc, p: F.transform(acc, lambda s: _step(s, p["_pshape"], n))).alias("_f"))
+
+    start = F.struct(F.col("_start").alias("state"),
+                     F.array().cast("array<int>").alias("entries"))
+    chained = (functions.groupBy("_uid")
+               .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_f"))).alias("_cs"),
+                    F.first("_start").alias("_start"))
+               .select("_uid", "_cs", F.aggregate(
+                   "_cs", start,
+                   lambda acc, c: F.struct(
+                       F.element_at(c["_f"], acc["state"] + 1).alias("state"),
+                       F.concat(acc["entries"], F.array(acc["state"])).alias("entries")))
+                   .alias("_r")))
+    entries = chained.select("_uid", F.explode(F.arrays_zip(
+        F.transform("_cs", lambda c: c["_chunk"]).alias("_chunk"),
+        F.col("_r.entries").alias("_entry"))).alias("_e")).select(
+            "_uid", F.col("_e._chunk").alias("_chunk"), F.col("_e._entry").alias("_entry"))
+
+    replay_start = F.struct(F.col("_entry").alias("state"),
+                            F.array().cast("array<boolean>").alias("fired"))
+    fired = (functions.join(entries, ["_uid", "_chunk"])
+             .select(F.col("_ps.seq").alias("_seqs"), F.aggregate(
+                 "_ps", replay_start,
+                 lambda acc, p: F.struct(
+                     _step(acc["state"], p["_pshape"], n).alias("state"),
+                     F.concat(acc["fired"], F.array(_fires(acc["state"], p["_pshape"], n)))
+                     .alias("fired"))).alias("_r"))
+             .select(F.explode(F.arrays_zip(F.col("_seqs").alias("seq"),
+                                            F.col("_r.fired").alias("applied"))).alias("_a"))
+             .select(F.col("_a.seq").alias("seq"), F.col("_a.applied").alias("_applied")))
+
     applied = paired.join(fired.filter("_applied").select("seq"), "seq", "left_semi")
     latest = applied.groupBy(F.col("_uid").alias("_cuid")).agg(
         *[F.max(F.when(F.col("_p_" + f).isNotNull(), F.struct(F.col("seq"), F.col("_p_" + f)

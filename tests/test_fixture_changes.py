@@ -195,5 +195,5 @@ def test_sequential_chunks_give_the_same_result(spark, tables, span):
              "display_picture": "", "cover_photo": ""}),
     ])
     got = {r.user_id: (r.first_name, r.bio_description) for r in
-           changes.patch_users_guarded_sequential(users, req, chunk_span=span).returning.collect()}
+           changes.patch_users_guarded_sequential(users, req, chunk_rows=span).returning.collect()}
     assert got == {uid(2): ("", "b"), uid(1): ("Ann", "hi")}

@@ -39,13 +39,14 @@ def brute_force(users, patches):
     return {u: tuple(state[u][f] for f in PATCH_FIELDS) for u in changed}
 
 
+@pytest.mark.parametrize("chunk_rows", [2, 1024])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_chunked_scan_matches_fold(spark, folder):
+def test_chunked_scan_matches_fold(spark, folder, chunk_rows):
     tables = os.path.join(data_root(), folder)
     users = load_table(spark, tables, "users")
     patches = load_table(spark, tables, "profile_patches")
     want = brute_force(users.collect(), patches.collect())
-    span = max(1, patches.agg({"seq": "max"}).first()[0] // 9)
     got = {r.user_id: tuple(r[f] for f in PATCH_FIELDS) for r in
-           patch_users_guarded_sequential(users, patches, chunk_span=span).returning.collect()}
+           patch_users_guarded_sequential(users, patches, chunk_rows=chunk_rows)
+           .returning.collect()}
     assert got == want
