@@ -34,3 +34,12 @@ def test_catalog_reads_only_needed_review_columns(spark, small_tables):
 def test_rollup_is_partial_before_shuffle(spark, small_tables):
     text = plan(catalog_jobs.run_product_rating_stats(spark, small_tables))
     assert "partial_count" in text or "partial_sum" in text
+
+
+def test_sequential_patch_scan_stays_in_the_jvm(spark, small_tables):
+    from reviewlake.operators.changes import patch_users_guarded_sequential
+    from reviewlake.sources.tables import load_table
+    change = patch_users_guarded_sequential(load_table(spark, small_tables, "users"),
+                                            load_table(spark, small_tables, "profile_patches"))
+    text = plan(change.returning)
+    assert "Python" not in text and "Pandas" not in text
