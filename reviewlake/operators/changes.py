@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import (all_present, cut_to, derived_uuid, is_blank,
-                                              is_distinct, is_valid_email, parse_long,
-                                              parse_rating, parse_uuid, too_long)
+                                              is_distinct, is_valid_email, keep_if_null,
+                                              parse_long, parse_rating, parse_uuid, too_long)
 from reviewlake.operators.quality import INVALID_EMAIL, MISSING
 from reviewlake.operators.positions import running_total
 from reviewlake.operators.ratings import distinct_reviews
@@ -364,12 +364,8 @@ def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
                                                                 PATCH_FIELDS)]))
     joined = users.join(latest, users["user_id"] == latest["_uid"], "left")
     hit = F.col("_uid").isNotNull()
-    cols = []
-    for c in USERS.names:
-        if c in PATCH_FIELDS:
-            cols.append(F.coalesce(F.col("_new_" + c), F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
+    cols = [keep_if_null("_new_" + c, c).alias(c) if c in PATCH_FIELDS else F.col(c)
+            for c in USERS.names]
     applied = joined.select(*cols, hit.alias("_touched"))
     outcome = assessed.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return Change(applied.drop("_touched"),

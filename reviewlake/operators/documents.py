@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import has_text, rating_sums, truncated_ratio
-from reviewlake.operators.ratings import (CATALOG_COLUMNS, distinct_reviews,
-                                          user_product_totals)
+from reviewlake.operators.ratings import distinct_reviews, user_product_totals
 from reviewlake.schemas import PRODUCT_COLUMNS, PUBLIC_USER_COLUMNS, REVIEW_COLUMNS
 from reviewlake.operators.positions import running_total
 from reviewlake.sources.documents import JSON_KEEP_NULLS, status_documents
@@ -117,10 +116,6 @@ def owner_product_documents(products: DataFrame) -> DataFrame:
     return status_documents(owned, "user_id", "products", "product_id")
 
 
-def catalog_document_columns() -> list[str]:
-    return list(CATALOG_COLUMNS)
-
-
 def product_review_pages(users: DataFrame, reviews: DataFrame, size: int,
                          chunk_span: int = 1 << 20) -> DataFrame:
     """Each product's reviews, with author first name and picture, in pages

@@ -25,9 +25,6 @@ INVALID_EMAIL = "Invalid Email"
 NO_ACCOUNT = "User Doesn't exists!"
 MATCHED = "matched"
 
-CHECK_ORDER = ["not_null", "max_length", "rating_range", "primary_key", "foreign_key"]
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -45,13 +45,6 @@ def _append_batch(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _once_per_batch(spark: SparkSession, run_dir: str,
                     write: Callable[[DataFrame, int, str], None]) -> Callable[[DataFrame, int], None]:
     """A micro-batch sink whose outputs are committed exactly once per batch

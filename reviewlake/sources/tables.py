@@ -58,10 +58,6 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, name), ALL_TABLES[name])
 
 
-def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, tables_dir, n) for n in names]
-
-
 def write_snapshot(df: DataFrame, path: str, key: str | None = None,
                    high_water: int | None = None) -> None:
     """Write ``df`` as a new snapshot at ``path``, failing if it exists.
@@ -127,7 +123,3 @@ def commit_attempt(spark: SparkSession, run_dir: str, name: str) -> None:
     """Mark an attempt as the run's result; written last, once all outputs are."""
     (spark.createDataFrame([(name,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{run_dir}/{COMMIT_MARKER}"))
-
-
-def snapshot_key(name: str) -> str:
-    return KEYS[name]

@@ -197,3 +197,16 @@ def test_sequential_chunks_give_the_same_result(spark, tables, span):
     got = {r.user_id: (r.first_name, r.bio_description) for r in
            changes.patch_users_guarded_sequential(users, req, chunk_rows=span).returning.collect()}
     assert got == {uid(2): ("", "b"), uid(1): ("Ann", "hi")}
+
+
+def test_own_profile_edits_split(spark):
+    req = log(spark, "profile_patches", [
+        (1, {"actor_id": uid(1), "user_id": uid(1)}),
+        (2, {"actor_id": uid(1), "user_id": uid(2)}),
+        (3, {"actor_id": None, "user_id": uid(3)}),
+        (4, {"actor_id": "0000000a-0000-4000-8000-00000000000b".upper(),
+             "user_id": "0000000a-0000-4000-8000-00000000000b"}),
+    ])
+    allowed, denied = changes.own_profile_edits(req)
+    assert [r.seq for r in allowed.collect()] == [1]
+    assert sorted(r.seq for r in denied.collect()) == [2, 3, 4]
