@@ -109,28 +109,40 @@ def _row_id(df: DataFrame, table: str) -> F.Column:
     return df[KEYS[table]].cast("string")
 
 
+def _violations(df: DataFrame, table: str, named: list[tuple[str, F.Column]],
+                extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """One pass over ``df``: each row's violating column names (from
+    ``named`` pairs of name and condition) exploded into one row each; rows
+    without a violation produce nothing."""
+    found = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in named]),
+                     lambda x: x.isNotNull())
+    cols = [F.lit(table).alias("table_name"), _row_id(df, table).alias("row_id")]
+    exploded = df.select(*cols, F.explode(found).alias("column_name"),
+                         *[c.alias(n) for n, c in (extra or {}).items()])
+    return exploded
+
+
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, row id, column) for each NULL in a required column; '' passes."""
-    parts = []
-    for table, cols in REQUIRED.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(df.filter(F.col(c).isNull()).select(
-                F.lit(table).alias("table_name"), _row_id(df, table).alias("row_id"),
-                F.lit(c).alias("column_name")))
+    """(table, row id, column) for each NULL in a required column; '' passes.
+    One scan per table."""
+    parts = [_violations(tables[t], t, [(c, F.col(c).isNull()) for c in cols])
+             for t, cols in REQUIRED.items()]
     return _union_all(parts).distinct()
 
 
 def check_max_length(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, row id, column, stored length) for each value longer than its
-    limit once trailing spaces are dropped. NULLs never violate."""
+    limit once trailing spaces are dropped. NULLs never violate. One scan per
+    table."""
     parts = []
     for table, limits in MAX_LENGTHS.items():
         df = tables[table]
-        for c, limit in limits.items():
-            parts.append(df.filter(too_long(c, limit)).select(
-                F.lit(table).alias("table_name"), _row_id(df, table).alias("row_id"),
-                F.lit(c).alias("column_name"), F.length(c).alias("length")))
+        lengths = F.map_from_arrays(F.array(*[F.lit(c) for c in limits]),
+                                    F.array(*[F.length(c) for c in limits]))
+        found = _violations(df, table, [(c, too_long(c, n)) for c, n in limits.items()],
+                            {"_lengths": lengths})
+        parts.append(found.select("table_name", "row_id", "column_name",
+                                  F.element_at("_lengths", F.col("column_name")).alias("length")))
     return _union_all(parts).distinct()
 
 
