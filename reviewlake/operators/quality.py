@@ -187,16 +187,28 @@ def flag_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column
 
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, row id, column, value) for each non-NULL reference that names
-    no parent row; equality is exact."""
+    no parent row; equality is exact. Each child table is flagged in one pass
+    against the (small) sets of its orphan values."""
     parts = []
-    for table, column, parent, parent_column in FOREIGN_KEYS:
-        child = tables[table]
-        orphans = orphan_keys(child, column, tables[parent], parent_column)
-        rows = child.join(orphans, child[column] == orphans["_value"], "left_semi")
-        parts.append(rows.select(F.lit(table).alias("table_name"),
-                                 _row_id(child, table).alias("row_id"),
-                                 F.lit(column).alias("column_name"),
-                                 F.col(column).cast("string").alias("value")))
+    for table in ("users", "products", "reviews"):
+        refs = [(column, parent, parent_column)
+                for child, column, parent, parent_column in FOREIGN_KEYS if child == table]
+        if not refs:
+            continue
+        key = KEYS[table]
+        flagged = tables[table].select(key, *[column for column, _, _ in refs])
+        for column, parent, parent_column in refs:
+            flagged = flag_orphans(flagged, column, tables[parent], parent_column,
+                                   f"_orphan_{column}")
+        found = F.filter(F.array(*[
+            F.when(F.col(f"_orphan_{column}"),
+                   F.struct(F.lit(column).alias("column_name"),
+                            F.col(column).cast("string").alias("value")))
+            for column, _, _ in refs]), lambda x: x.isNotNull())
+        parts.append(flagged.select(F.lit(table).alias("table_name"),
+                                    F.col(key).cast("string").alias("row_id"),
+                                    F.explode(found).alias("_v"))
+                     .select("table_name", "row_id", "_v.column_name", "_v.value"))
     return _union_all(parts).distinct()
 
 
