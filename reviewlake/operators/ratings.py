@@ -21,12 +21,18 @@ CATALOG_EXTRA = ["reviews_product_id", "count", "average_rating"]
 CATALOG_COLUMNS = PRODUCT_COLUMNS + CATALOG_EXTRA
 
 
-def distinct_reviews(reviews: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Each review once. Only ``cols`` (plus the key) travel in the shuffle."""
+def distinct_reviews(reviews: DataFrame, cols: list[str] | None = None,
+                     unique: bool = False) -> DataFrame:
+    """Each review once. Only ``cols`` (plus the key) travel in the shuffle.
+
+    ``unique=True`` declares that ``reviews`` already holds each review once
+    (such as the snapshot the de-duplication job writes) and skips the
+    shuffle; pass it only for such a snapshot.
+    """
     if cols:
         keep = ["review_id"] + [c for c in cols if c != "review_id"]
         reviews = reviews.select(*keep)
-    return reviews.dropDuplicates(["review_id"])
+    return reviews if unique else reviews.dropDuplicates(["review_id"])
 
 
 def message_flags(reviews: DataFrame, cols: list[str]) -> DataFrame:
@@ -42,12 +48,12 @@ def message_flags(reviews: DataFrame, cols: list[str]) -> DataFrame:
     return flagged.dropDuplicates(["review_id"])
 
 
-def product_rating_totals(reviews: DataFrame) -> DataFrame:
+def product_rating_totals(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Per reviewed product id: ``count``, ``rating_sum`` and ``rated``.
 
     Sums and counts are mergeable, so later batches can be added to them.
     """
-    r = distinct_reviews(reviews, ["reviews_product_id", "rating"])
+    r = distinct_reviews(reviews, ["reviews_product_id", "rating"], unique)
     return r.groupBy("reviews_product_id").agg(F.count(F.lit(1)).alias("count"), *rating_sums())
 
 
@@ -77,10 +83,10 @@ def merge_totals(previous: DataFrame, removed: DataFrame, added: DataFrame) -> D
         F.when(F.col("rated") > 0, F.col("rating_sum")).alias("rating_sum"), "rated")
 
 
-def product_rating_stats(reviews: DataFrame) -> DataFrame:
+def product_rating_stats(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Per reviewed product id (known product or not): review count and the
     mean of non-NULL ratings cut toward zero to one place."""
-    t = product_rating_totals(reviews)
+    t = product_rating_totals(reviews, unique)
     return t.select("reviews_product_id", "count",
                     truncated_ratio("rating_sum", "rated", 1).alias("average_rating"))
 
@@ -93,28 +99,30 @@ def catalog_from_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.select(*[products[c] for c in PRODUCT_COLUMNS], *[stats[c] for c in CATALOG_EXTRA])
 
 
-def product_catalog(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_catalog(products: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Every product with ``reviews_product_id``, ``count`` and one-place
     ``average_rating``; all three NULL (not 0) for an unreviewed product.
     Reviews naming no product are ignored."""
-    return catalog_from_totals(products, product_rating_totals(reviews))
+    return catalog_from_totals(products, product_rating_totals(reviews, unique))
 
 
 def top_rated_order():
     return [F.col("average_rating").desc_nulls_last(), F.col("product_id").asc()]
 
 
-def top_rated_products(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def top_rated_products(products: DataFrame, reviews: DataFrame,
+                       unique: bool = False) -> DataFrame:
     """The whole catalog with ``position``: by truncated average descending,
     unrated last, then product id. No limit and no minimum review count."""
-    return with_global_position(product_catalog(products, reviews), top_rated_order())
+    return with_global_position(product_catalog(products, reviews, unique), top_rated_order())
 
 
-def top_rated_top_k(products: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
+def top_rated_top_k(products: DataFrame, reviews: DataFrame, k: int,
+                    unique: bool = False) -> DataFrame:
     """Positions 1 to ``k`` of the top-rated listing."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    return first_rows(product_catalog(products, reviews), top_rated_order(), k)
+    return first_rows(product_catalog(products, reviews, unique), top_rated_order(), k)
 
 
 def product_with_rating(products: DataFrame, reviews: DataFrame, product_id: int) -> DataFrame:
@@ -144,16 +152,17 @@ def search_products_anywhere(products: DataFrame, reviews: DataFrame, pattern: s
     return _catalog_of_matches(products, reviews, matches)
 
 
-def average_rating_by_product(reviews: DataFrame) -> DataFrame:
+def average_rating_by_product(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Two-place truncated mean per reviewed product id (known or not)."""
-    t = product_rating_totals(reviews)
+    t = product_rating_totals(reviews, unique)
     return t.select("reviews_product_id",
                     truncated_ratio("rating_sum", "rated", 2).alias("average_rating"))
 
 
-def product_average_rating(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_average_rating(products: DataFrame, reviews: DataFrame,
+                           unique: bool = False) -> DataFrame:
     """Per products row: two-place truncated mean, NULL without rated reviews."""
-    a = average_rating_by_product(reviews)
+    a = average_rating_by_product(reviews, unique)
     return (products.select("product_id")
             .join(a, F.col("product_id") == a["reviews_product_id"], "left")
             .select("product_id", "average_rating"))

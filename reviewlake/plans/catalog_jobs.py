@@ -19,19 +19,24 @@ def _pr(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, tables_dir, "products"), load_table(spark, tables_dir, "reviews")
 
 
-def run_product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every product with review count and one-place truncated average."""
-    return ratings.product_catalog(*_pr(spark, tables_dir))
+def run_product_catalog(spark: SparkSession, tables_dir: str,
+                        reviews_unique: bool = False) -> DataFrame:
+    """Every product with review count and one-place truncated average.
+    ``reviews_unique``: the reviews snapshot holds each review once."""
+    return ratings.product_catalog(*_pr(spark, tables_dir), reviews_unique)
 
 
-def run_top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked catalog with positions: the site's flagship listing."""
-    return ratings.top_rated_products(*_pr(spark, tables_dir))
+def run_top_rated_products(spark: SparkSession, tables_dir: str,
+                           reviews_unique: bool = False) -> DataFrame:
+    """The ranked catalog with positions: the site's flagship listing.
+    ``reviews_unique``: the reviews snapshot holds each review once."""
+    return ratings.top_rated_products(*_pr(spark, tables_dir), reviews_unique)
 
 
-def run_top_rated_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+def run_top_rated_top_k(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K,
+                        reviews_unique: bool = False) -> DataFrame:
     """The first ``k`` products of the ranked catalog."""
-    return ratings.top_rated_top_k(*_pr(spark, tables_dir), k)
+    return ratings.top_rated_top_k(*_pr(spark, tables_dir), k, reviews_unique)
 
 
 def run_product_with_rating(spark: SparkSession, tables_dir: str,
@@ -52,9 +57,10 @@ def run_search_products_anywhere(spark: SparkSession, tables_dir: str,
     return ratings.search_products_anywhere(*_pr(spark, tables_dir), pattern)
 
 
-def run_product_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_product_rating_stats(spark: SparkSession, tables_dir: str,
+                             reviews_unique: bool = False) -> DataFrame:
     """Per reviewed product id: count and one-place truncated average."""
-    return ratings.product_rating_stats(load_table(spark, tables_dir, "reviews"))
+    return ratings.product_rating_stats(load_table(spark, tables_dir, "reviews"), reviews_unique)
 
 
 def run_average_rating_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,17 @@ def test_profile_stream_over_many_batches_equals_batch(spark, small_tables, out_
     got = spark_rows(stream_jobs.run_profile_patches_stream(spark, tables,
                                                             os.path.join(out_dir, "s")))
     assert got == want
+
+
+def test_unique_snapshot_skips_dedup_with_same_result(spark, small_tables, out_dir):
+    from reviewlake.operators.ratings import product_catalog
+    from reviewlake.sources.tables import load_table
+    repaired = read_jobs.run_dedupe_reviews(spark, small_tables, os.path.join(out_dir, "r"))
+    products = load_table(spark, small_tables, "products")
+    checked = product_catalog(products, repaired)
+    trusted = product_catalog(products, repaired, unique=True)
+    assert spark_rows(trusted) == spark_rows(checked)
+
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges(trusted) < exchanges(checked)
