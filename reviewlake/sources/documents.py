@@ -22,7 +22,7 @@ def write_status_document(df: DataFrame, key: str, name: str, path: str) -> None
     The document is assembled by Spark as ordered text lines: a header, one
     line per row and a footer, range-partitioned on the key. Concatenating the
     part files in name order gives the document, so no single task, group or
-    the driver ever holds all rows.
+    the Spark driver ever holds all rows.
     """
     cols = df.columns
     # Two numbers reach the Spark driver: the first key and the row count.
