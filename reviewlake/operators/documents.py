@@ -34,7 +34,8 @@ def or_empty(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
 
-def user_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+def user_detail(users: DataFrame, products: DataFrame, reviews: DataFrame,
+                unique: bool = False) -> DataFrame:
     """Per account: ``user`` (public columns), ``activity`` (per reviewed
     existing product, sorted by product id, ``user_id`` being the owner),
     ``userReviewsCount`` and ``userRatingsCount``. Accounts that never
@@ -44,7 +45,7 @@ def user_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) -> Da
     reduced per reviewer once, summing the counts over all their reviews and
     listing only products that exist.
     """
-    totals = user_product_totals(reviews)
+    totals = user_product_totals(reviews, unique)
     p = products.select(F.col("product_id").alias("_pid"), "product_name",
                         "product_description", "product_image", F.col("user_id").alias("_owner"))
     pairs = totals.join(p, totals["reviews_product_id"] == p["_pid"], "left")
@@ -67,12 +68,13 @@ def user_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) -> Da
         F.struct(F.coalesce("_rated", F.lit(0)).cast("bigint").alias("count")).alias("userRatingsCount"))
 
 
-def product_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_detail(users: DataFrame, products: DataFrame, reviews: DataFrame,
+                   unique: bool = False) -> DataFrame:
     """Per product: ``product`` (its catalog row), ``productReviews`` (each
     review with the author's first name and picture, by review id) and
     ``productReviewCount`` (written reviews; 0 when unreviewed, while
     ``product.count`` is NULL)."""
-    r = distinct_reviews(reviews)
+    r = distinct_reviews(reviews, unique=unique)
     authors = users.select(F.col("user_id").alias("_author"), "first_name", "display_picture")
     with_author = r.join(authors, r["user_id"] == authors["_author"], "left").drop("_author")
     grouped = with_author.groupBy(F.col("reviews_product_id").alias("_rpid")).agg(
@@ -91,11 +93,12 @@ def product_detail(users: DataFrame, products: DataFrame, reviews: DataFrame) ->
         .alias("productReviewCount"))
 
 
-def product_review_summary(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_review_summary(products: DataFrame, reviews: DataFrame,
+                           unique: bool = False) -> DataFrame:
     """Per product: ``results`` (its reviews), ``reviews`` (sorted by id,
     ``[]`` when none) and ``avgRating``, a one-element list holding the
     two-place truncated mean (NULL when there is none)."""
-    r = distinct_reviews(reviews)
+    r = distinct_reviews(reviews, unique=unique)
     grouped = r.groupBy(F.col("reviews_product_id").alias("_rpid")).agg(
         F.count(F.lit(1)).alias("_n"), *rating_sums(),
         sorted_list("review_id", REVIEW_COLUMNS).alias("reviews"))

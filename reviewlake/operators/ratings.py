@@ -35,7 +35,7 @@ def distinct_reviews(reviews: DataFrame, cols: list[str] | None = None,
     return reviews if unique else reviews.dropDuplicates(["review_id"])
 
 
-def message_flags(reviews: DataFrame, cols: list[str]) -> DataFrame:
+def message_flags(reviews: DataFrame, cols: list[str], unique: bool = False) -> DataFrame:
     """Reviews reduced to ``cols`` plus two message flags, ``_written``
     (neither NULL nor '') and ``_has_message`` (not NULL), each review once.
 
@@ -45,7 +45,7 @@ def message_flags(reviews: DataFrame, cols: list[str]) -> DataFrame:
     flagged = reviews.select("review_id", *cols,
                              has_text("review_message").alias("_written"),
                              F.col("review_message").isNotNull().alias("_has_message"))
-    return flagged.dropDuplicates(["review_id"])
+    return flagged if unique else flagged.dropDuplicates(["review_id"])
 
 
 def product_rating_totals(reviews: DataFrame, unique: bool = False) -> DataFrame:
@@ -168,9 +168,10 @@ def product_average_rating(products: DataFrame, reviews: DataFrame,
             .select("product_id", "average_rating"))
 
 
-def product_written_counts(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_written_counts(products: DataFrame, reviews: DataFrame,
+                           unique: bool = False) -> DataFrame:
     """Per products row: reviews whose message is neither NULL nor ''."""
-    r = message_flags(reviews, ["reviews_product_id"])
+    r = message_flags(reviews, ["reviews_product_id"], unique)
     counts = (r.filter("_written")
               .groupBy("reviews_product_id").agg(F.count(F.lit(1)).alias("_written")))
     return (products.select("product_id")
@@ -178,10 +179,10 @@ def product_written_counts(products: DataFrame, reviews: DataFrame) -> DataFrame
             .select("product_id", F.coalesce("_written", F.lit(0)).cast("bigint").alias("count")))
 
 
-def user_product_totals(reviews: DataFrame) -> DataFrame:
+def user_product_totals(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Per (reviewer, reviewed product id): latest time, count, rating sums
     and written/message counts, from one pass over the reviews."""
-    r = message_flags(reviews, ["user_id", "reviews_product_id", "rating", "created_at"])
+    r = message_flags(reviews, ["user_id", "reviews_product_id", "rating", "created_at"], unique)
     return r.groupBy("user_id", "reviews_product_id").agg(
         F.max("created_at").alias("latest_review_date"),
         F.count(F.lit(1)).alias("count"),
@@ -217,19 +218,19 @@ def activity_rows(products: DataFrame, pair_totals: DataFrame) -> DataFrame:
                          F.col("owner_id").alias("user_id"))
 
 
-def user_activity(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def user_activity(products: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Every reviewer's per-product activity on existing products."""
-    r = distinct_reviews(reviews, ["user_id", "reviews_product_id", "rating", "created_at"])
+    r = distinct_reviews(reviews, ["user_id", "reviews_product_id", "rating", "created_at"], unique)
     t = r.groupBy("user_id", "reviews_product_id").agg(
         F.max("created_at").alias("latest_review_date"),
         F.count(F.lit(1)).alias("count"), *rating_sums())
     return activity_rows(products, t)
 
 
-def user_review_counts(users: DataFrame, reviews: DataFrame) -> DataFrame:
+def user_review_counts(users: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Per users row: written reviews, ratings and non-NULL messages; zeros
     for an account that never reviewed."""
-    r = message_flags(reviews, ["user_id", "rating"])
+    r = message_flags(reviews, ["user_id", "rating"], unique)
     c = r.groupBy(F.col("user_id").alias("_uid")).agg(
         F.count_if("_written").alias("written_count"),
         F.count("rating").alias("rating_count"),

@@ -161,3 +161,26 @@ def test_unique_snapshot_skips_dedup_with_same_result(spark, small_tables, out_d
     def exchanges(df):
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert exchanges(trusted) < exchanges(checked)
+
+
+def test_unique_switch_agrees_for_user_and_product_rollups(spark, small_tables, out_dir):
+    from reviewlake.operators import documents, ratings
+    from reviewlake.sources.tables import load_table
+    repaired = read_jobs.run_dedupe_reviews(spark, small_tables, os.path.join(out_dir, "r"))
+    users = load_table(spark, small_tables, "users")
+    products = load_table(spark, small_tables, "products")
+    pairs = [
+        (ratings.user_activity(products, repaired), ratings.user_activity(products, repaired, True)),
+        (ratings.user_review_counts(users, repaired),
+         ratings.user_review_counts(users, repaired, True)),
+        (ratings.product_written_counts(products, repaired),
+         ratings.product_written_counts(products, repaired, True)),
+        (documents.user_detail(users, products, repaired),
+         documents.user_detail(users, products, repaired, True)),
+        (documents.product_detail(users, products, repaired),
+         documents.product_detail(users, products, repaired, True)),
+        (documents.product_review_summary(products, repaired),
+         documents.product_review_summary(products, repaired, True)),
+    ]
+    for checked, trusted in pairs:
+        assert spark_rows(trusted) == spark_rows(checked)
