@@ -84,3 +84,15 @@ def test_product_review_pages_cover_each_review_once(spark, folder, size, span):
         assert [n for n, _ in ps] == list(range(1, len(ps) + 1))
         ids = [i for _, chunk in ps for i in chunk]
         assert ids == sorted(ids)
+
+
+def test_owner_product_documents(spark, folder, out_dir):
+    docs = read_jobs.run_owner_product_documents(spark, folder, os.path.join(out_dir, "docs"))
+    docs = docs.collect()
+    con = duck_connect(folder)
+    flat = [tuple(p) for d in docs for p in d.data.products]
+    assert sorted_rows(flat) == duck_rows(con, reference_sql("products_by_owner"))
+    for d in docs:
+        ids = [p.product_id for p in d.data.products]
+        assert d.status == "success" and d.results == len(ids) and ids == sorted(ids)
+        assert all(p.user_id == d.user_id for p in d.data.products)
