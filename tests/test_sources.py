@@ -71,3 +71,17 @@ def test_uuid_range_predicates_cover_all_text_once():
     clauses = uuid_range_predicates("user_id", 16)
     assert len(clauses) == 16
     assert clauses[0].endswith("OR user_id < '0'") and clauses[-1].endswith("OR user_id IS NULL")
+
+
+def test_status_document_on_odd_rows(spark, out_dir):
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "odd")
+    listing = read_jobs.run_users_listing_export(spark, tables, out_dir)
+    folder = os.path.join(out_dir, "document")
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    doc = json.loads("".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts))
+    stored = {r.user_id: r for r in listing.collect()}
+    assert doc["results"] == len(stored) == len(doc["data"]["users"])
+    for u in doc["data"]["users"]:
+        row = stored[u["user_id"]]
+        assert all(u[c] == row[c] for c in u)
