@@ -3,10 +3,10 @@ with its production settings, return its full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import mixing, secrets, sharding, urls
+from reviewlake.llm import leaks, mixing, near_copies, passages, quality, secrets, sharding, urls
 from reviewlake.sources.tables import table_path
 
 
@@ -54,3 +54,41 @@ def run_judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path and verdict: by the longest matching rule of the
     site list, or else by its path template."""
     return urls.judge_urls(_read(spark, tables_dir, "pages"), URL_RULES)
+
+
+def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near-copies of each other, at a similarity of 0.85."""
+    return near_copies.near_copies(_read(spark, tables_dir, "documents"), percent=85)
+
+
+#: Documents scored below this are of low quality.
+LEAST_QUALITY = 0.3
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring and never learned from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def quality_voters(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.Voters:
+    """Voters from the quality labels that are not held out."""
+    labels = _read(spark, tables_dir, "labels").filter(~held_out(F.col("doc_id")))
+    return quality.fit_voters(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def run_score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality by the votes of the nearest labelled texts."""
+    docs = _read(spark, tables_dir, "documents")
+    scored = quality.score_documents(docs, quality_voters(spark, docs, tables_dir))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in the documents."""
+    return leaks.find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return passages.repeated_passages(_read(spark, tables_dir, "documents"))

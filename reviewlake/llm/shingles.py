@@ -32,7 +32,7 @@ class Words(NamedTuple):
     """The words of a run of texts: ``hashes`` of all words in order; text ``i``
     holds words ``offsets[i]`` to ``offsets[i + 1]``. ``first`` is the place of
     the run's first text in its column; ``starts`` and ``ends`` are byte places
-    of each word within ``data``."""
+    of each word within ``data``, and ``bounds`` those of the texts."""
 
     first: int
     hashes: np.ndarray
@@ -40,6 +40,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -92,7 +93,7 @@ def _hash_words(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(first, hashes, np.searchsorted(starts, bounds), starts, ends, data)
+    return Words(first, hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds)
 
 
 def words_of(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
