@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import leaks, mixing, near_copies, passages, quality, secrets, sharding, urls
+from reviewlake.llm import fingerprints, leaks, mixing, near_copies, pages, passages, quality, secrets, sharding, urls
 from reviewlake.sources.tables import table_path
 
 
@@ -92,3 +92,14 @@ def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return passages.repeated_passages(_read(spark, tables_dir, "documents"))
+
+
+def run_compare_with_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near it stays to that of a text of
+    which the second half was replaced."""
+    return fingerprints.compare_with_edits(_read(spark, tables_dir, "documents"))
+
+
+def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return pages.main_text(_read(spark, tables_dir, "pages"))

@@ -108,3 +108,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return (found.join(of_set, ["set_a", "set_b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+
+
+def without_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` less all but one document of every group of near-copies."""
+    gone = near_copies(docs, **options).filter("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == F.col("_gone"), "left_anti")

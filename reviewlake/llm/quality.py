@@ -88,6 +88,15 @@ def fit_voters(docs: DataFrame, labels: DataFrame, most: int = 4000, dimensions:
     return Voters(mean, axes, _unit((terms - mean) @ axes), known)
 
 
+def _votes(words: Words, voters: Voters, neighbours: int) -> np.ndarray:
+    """The weighted mean label of each text's nearest voters."""
+    k = min(neighbours, len(voters.labels))
+    likeness = _unit((terms_of(words) - voters.mean) @ voters.axes) @ voters.vectors.T
+    near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
+    weight = np.maximum(np.take_along_axis(likeness, near, axis=1), 1e-6).astype(float) ** 4
+    return np.clip((weight * voters.labels[near]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+
+
 def score_documents(docs: DataFrame, voters: Voters, neighbours: int = 25) -> DataFrame:
     """(doc_id, score) for every row of ``docs``, which has ``doc_id`` and
     ``text``; ``score`` is between 0 and 1, higher for texts like those labelled 1.
@@ -98,16 +107,23 @@ def score_documents(docs: DataFrame, voters: Voters, neighbours: int = 25) -> Da
     sent = docs.sparkSession.sparkContext.broadcast(voters)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mean, axes, vectors, labels = sent.value
-        k = min(neighbours, len(labels))
         for batch in batches:
             for words in words_of(batch["text"]):
-                likeness = _unit((terms_of(words) - mean) @ axes) @ vectors.T
-                near = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
-                weight = np.maximum(np.take_along_axis(likeness, near, axis=1), 1e-6).astype(float) ** 4
-                score = (weight * labels[near]).sum(axis=1) / weight.sum(axis=1)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(words.first, len(score)),
-                                                  pa.array(np.clip(score, 0, 1))], ["doc_id", "score"])
+                score = _votes(words, sent.value, neighbours)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(words.first, len(score)), pa.array(score)],
+                                                 ["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(vote, "doc_id long, score double"))
+
+
+def good_documents(docs: DataFrame, voters: Voters, least: float, neighbours: int = 25) -> DataFrame:
+    """The rows of ``docs`` with a score of ``least`` or more, columns as they are."""
+    sent = docs.sparkSession.sparkContext.broadcast(voters)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [_votes(words, sent.value, neighbours) for words in words_of(batch["text"])]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
