@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.filters import key_filter, may_hold
 from reviewlake.llm.shingles import Words, mixed, words_of
 from reviewlake.llm.tables import stored
 
 #: The places that count within each stretch of eight words.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 4, 5, 7))
 SPAN = 8
-# A filter of fixed size tells which seeds may occur in the benchmark; four of
-# its bits stand for a seed.
-FILTER_BITS, PROBES = 23, 4
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -38,10 +36,6 @@ def seeds_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mixed(seed), places
 
 
-def _bits(seeds: np.ndarray, probe: int) -> np.ndarray:
-    return (seeds >> np.uint64(probe * 13)) & np.uint64((1 << FILTER_BITS) - 1)
-
-
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in words_of(batch["text"]):
@@ -61,16 +55,6 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["item_id", "item_words"])
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """The filter's bits, put together by Spark: at most one row per 64 bits."""
-    bit = [F.expr(f"shiftrightunsigned(seed, {13 * p}) & {(1 << FILTER_BITS) - 1}") for p in range(PROBES)]
-    cells = (seeds.select(F.explode(F.array(*bit)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").astype(bool)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 12, percent: int = 80) -> DataFrame:
     """(doc_id, item_id, first_word, item_word, n_words, n_equal): the best overlap
     of every document with every benchmark item that it holds a passage of.
@@ -85,19 +69,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 12, percent
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null").dropDuplicates(["item_id"])
     seeds = stored(items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int"), "seeds")
-    known = docs.sparkSession.sparkContext.broadcast(np.packbits(_seed_filter(seeds)))
+    known = docs.sparkSession.sparkContext.broadcast(key_filter(seeds.select("seed")))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(known.value).astype(bool)
         for batch in batches:
             for words in words_of(batch["text"]):
                 found, at = [], []
                 for hashes, places in seeds_of(words):
-                    for turn in range(PROBES):
-                        hit = bits[_bits(hashes, turn)]
-                        hashes, places = hashes[hit], places[hit]
-                    found.append(hashes)
-                    at.append(places)
+                    hit = may_hold(known.value, hashes)
+                    found.append(hashes[hit])
+                    at.append(places[hit])
                 found, at = np.concatenate(found), np.concatenate(at)
                 text = np.searchsorted(words.offsets, at, side="right") - 1
                 for t in np.unique(text):

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from reviewlake.llm.shingles import distinct_per_text, shingles_of, words_of
 from reviewlake.llm.tables import stored
 
-# Members of a group that all others are compared with, besides a drawn one.
-MIDDLES = 8
+# Members of a group that all others are compared with.
+MIDDLES = 6
+# In groups beyond this size, similar sets meet over several bands.
+LARGE = 32
 
 
 def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -21,11 +23,11 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     per signature band. Ids are unique.
 
     Sets that share a band key form a group. Its members are compared with a few
-    of them: with those that meet most sets over all their bands, which lie in
-    the middle of a family of edited copies, and with one drawn anew in every
-    band. So a group gives rows in proportion to its size, however large, and
-    similar sets still meet over many bands. Sizes too far apart for
-    ``threshold`` are left out.
+    of them, those that meet most sets over all their bands: they lie in the
+    middle of a family of edited copies. So a group gives rows in proportion to
+    its size, however large, and similar sets still meet over many bands. Sizes
+    too far apart for ``threshold`` are left out, and in large groups pairs that
+    meet only once.
     """
     keys = sketches.select("id", "n", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
@@ -34,12 +36,13 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     one = F.struct("id", "n")
     part = F.pmod(F.xxhash64("id"), F.lit(MIDDLES))
     chosen = members.join(middle, "id").groupBy("key").agg(F.array(
-        *[F.max_by(one, F.when(part == i, F.struct("central", "id"))) for i in range(MIDDLES)],
-        F.max_by(one, F.xxhash64("id", "key"))).alias("chosen"))
-    pairs = (members.join(chosen, "key").select("id", "n", F.explode(F.array_distinct("chosen")).alias("to"))
+        *[F.max_by(one, F.when(part == i, F.struct("central", "id"))) for i in range(MIDDLES)]).alias("chosen"))
+    pairs = (members.join(chosen, "key").select("id", "n", "met", F.explode("chosen").alias("to"))
              .filter((F.col("id") != F.col("to.id"))
                      & (F.least("n", "to.n") >= F.greatest("n", "to.n") * (threshold - 1e-9))))
-    return pairs.select(F.least("id", "to.id").alias("a"), F.greatest("id", "to.id").alias("b")).distinct()
+    return (pairs.groupBy(F.least("id", "to.id").alias("a"), F.greatest("id", "to.id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("times"), F.min("met").alias("met"))
+            .filter((F.col("times") > 2) | (F.col("met") <= LARGE)).select("a", "b"))
 
 
 def _likeness(width: int):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.filters import rows_in
 from reviewlake.llm.links import candidate_pairs, components, verified
 from reviewlake.llm.shingles import distinct_per_text, mixed, shingles_of, words_of
 from reviewlake.llm.tables import stored
@@ -98,8 +99,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
               .groupBy(F.col("doc_id").alias("id")).agg(F.first("n").alias("n"), F.first("bands").alias("bands")))
     pairs = stored(candidate_pairs(chosen, percent / 100), "pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(met, "id", "left_semi")
-             .dropDuplicates(["id"]))
+    texts = stored(rows_in(docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null"), stored(met, "met"))
+                   .dropDuplicates(["id"]), "texts")
     links = verified(pairs, texts, width, percent)
     joined = components(links)
     of_set = sets.join(joined, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
