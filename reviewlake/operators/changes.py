@@ -35,7 +35,6 @@ USER_EXISTS = "User already exist!"
 TOO_LONG = "Value Too Long"
 ACCEPTED = "accepted"
 DENIED = "authorization denied"
-SIGNUP_NAMESPACE = "reviewlake-signup"
 
 
 @dataclass
@@ -272,7 +271,7 @@ def update_products(products: DataFrame, updates: DataFrame) -> Change:
 # ---------------------------------------------------------------- users
 
 def assess_signups(users: DataFrame, requests: DataFrame,
-                   namespace: str = SIGNUP_NAMESPACE) -> DataFrame:
+                   salt: str) -> DataFrame:
     """Each signup with its ``status`` and, when accepted, a new ``user_id``.
 
     Checks in order, first failure wins: missing credentials, email shape,
@@ -280,8 +279,9 @@ def assess_signups(users: DataFrame, requests: DataFrame,
     value over 255 characters. Per email, the first candidate whose values
     fit is accepted and every later one finds the email taken; that winner
     is a per-email ``min(seq)``, an aggregate that reduces map-side. Ids are
-    version-4 shaped UUIDs derived from ``seq``, so a re-run or a replayed
-    micro-batch creates no account twice.
+    version-4 UUIDs hashed from the run's random ``salt`` and ``seq``, so a
+    re-run or a replayed micro-batch creates no account twice and no other run
+    gives the same ids.
     """
     base = requests.select(
         "seq", "first_name", "last_name", "email", "password", "cover_photo", "display_picture",
@@ -303,7 +303,7 @@ def assess_signups(users: DataFrame, requests: DataFrame,
               .otherwise(F.lit(ACCEPTED)))
     assessed = assessed.withColumn("status", status)
     return assessed.withColumn(
-        "user_id", F.when(F.col("status") == ACCEPTED, derived_uuid(namespace, F.col("seq"))))
+        "user_id", F.when(F.col("status") == ACCEPTED, derived_uuid(salt, F.col("seq"))))
 
 
 def new_accounts(assessed: DataFrame) -> DataFrame:
@@ -316,11 +316,11 @@ def new_accounts(assessed: DataFrame) -> DataFrame:
 
 
 def signup_batch(users: DataFrame, requests: DataFrame,
-                 namespace: str = SIGNUP_NAMESPACE) -> Change:
+                 salt: str) -> Change:
     """Validate signups, refuse emails already taken, create accounts for
     the rest (see :func:`assess_signups`). Passwords go to the users table
     only, never to the outcome or the returned rows."""
-    assessed = assess_signups(users, requests, namespace).persist()
+    assessed = assess_signups(users, requests, salt).persist()
     outcome = assessed.select("seq", "status", "user_id")
     new_rows = new_accounts(assessed)
     table = users.select(*USERS.names).unionByName(new_rows)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.expressions import (all_present, is_blank, is_valid_email,
@@ -40,9 +40,13 @@ def validate_signups(requests: DataFrame) -> DataFrame:
 
 def validate_logins(requests: DataFrame) -> DataFrame:
     """As :func:`validate_signups`, on email and password."""
-    reason = (F.when(~all_present("email", "password"), F.lit(MISSING))
-              .when(~is_valid_email("email"), F.lit(INVALID_EMAIL)))
-    return requests.select("seq", reason.alias("reason"))
+    return requests.select("seq", login_failure().alias("reason"))
+
+
+def login_failure() -> Column:
+    """The first failing check of a login with ``email`` and ``password``."""
+    return (F.when(~all_present("email", "password"), F.lit(MISSING))
+            .when(~is_valid_email("email"), F.lit(INVALID_EMAIL)))
 
 
 def login_accounts(users: DataFrame, emails: DataFrame) -> DataFrame:
@@ -61,12 +65,10 @@ def login_batch(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Each login attempt resolved to an account: validation first, then the
     first account (lowest id) with exactly that email. Passwords are not
     compared: this is account matching, not authentication."""
-    checked = requests.select("seq", "email", "password")
-    v = validate_logins(checked).withColumnRenamed("seq", "_seq")
+    checked = requests.select("seq", "email", login_failure().alias("reason"))
     accounts = login_accounts(users, checked)
-    joined = (checked.join(v, checked["seq"] == v["_seq"])
-              .join(accounts.withColumnRenamed("email", "_acct_email"),
-                    F.col("email") == F.col("_acct_email"), "left"))
+    joined = checked.join(accounts.withColumnRenamed("email", "_acct_email"),
+                          F.col("email") == F.col("_acct_email"), "left")
     status = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(F.col("login_user_id").isNull(), F.lit(NO_ACCOUNT))
               .otherwise(F.lit(MATCHED)))
@@ -254,11 +256,11 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
             *[F.count_if(present & F.col(n)).alias(n) for n in names],
             (F.count_if(present & (F.col("_copies") > 1))
              + F.max(F.when(~present, 1).otherwise(0))).alias("primary_key"))
-        for n in names + ["primary_key"]:
-            counts.append(summary.select(F.lit(table).alias("table_name"),
-                                         F.lit(n).alias("check_name"),
-                                         F.coalesce(F.col(n), F.lit(0)).cast("bigint")
-                                         .alias("violations")))
+        # One row per check from one summary row, so each table is read once.
+        counts.append(summary.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("check_name"),
+                     F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("violations"))
+            for n in names + ["primary_key"]])).alias("_row")).select("_row.*"))
     return _union_all(counts)
 
 

@@ -240,17 +240,37 @@ def user_review_counts(users: DataFrame, reviews: DataFrame, unique: bool = Fals
                                       for n in ("written_count", "rating_count", "message_count")])
 
 
-def approx_distinct_reviewers(reviews: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per reviewed product id: HyperLogLog++ estimate of distinct authors.
+def approx_distinct_reviewers(reviews: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per reviewed product id: HyperLogLog estimate of distinct authors.
 
     The sketch is built map-side and merged, so no product's author list is
-    ever gathered; ``relative_error`` is the sketch's standard error.
+    ever gathered. Products with few authors have small, nearly exact sketches;
+    larger ones grow to ``2 ** log_size`` registers with a standard error of
+    under one hundredth.
     """
     return (reviews.groupBy("reviews_product_id")
-            .agg(F.approx_count_distinct("user_id", rsd=relative_error).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("double")
                  .alias("reviewers")))
 
 
+def reviewer_leaderboard(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per UTC month of creation: its reviewers by number of written reviews
+    (each review once, text neither NULL nor empty), most first, then by
+    ``user_id``, numbered from 1. Authors without an account are ranked too,
+    with NULL name and picture."""
+    written = (distinct_reviews(reviews, ["user_id", "review_message", "created_at"])
+               .filter(has_text("review_message")))
+    counts = (written.groupBy(F.trunc(utc_day("created_at"), "month").alias("month"), "user_id")
+              .agg(F.count(F.lit(1)).alias("written_count")))
+    placed = with_global_position(counts, [F.col("month"), F.desc("written_count"), F.col("user_id")], "_place")
+    first = placed.groupBy(F.col("month").alias("_month")).agg(F.min("_place").alias("_first"))
+    profiles = users.select(F.col("user_id").alias("_uid"), "first_name", "display_picture")
+    return (placed.join(first, F.col("month") == F.col("_month"))
+            .join(profiles, F.col("user_id") == F.col("_uid"), "left")
+            .select("month", (F.col("_place") - F.col("_first") + 1).alias("position"), "user_id",
+                    "first_name", "display_picture", "written_count"))
+
+
 def product_rating_histogram(reviews: DataFrame) -> DataFrame:
     """Per reviewed product id: how many of its reviews gave each rating from
     1 to 5, and how many carried no rating or one outside that range (each

@@ -83,13 +83,13 @@ def _exists_at(requests: DataFrame, req_key: str, since: DataFrame, flag: str,
 
 def replay_request_logs(users: DataFrame, products: DataFrame, reviews: DataFrame,
                         logs: dict[str, DataFrame], product_high_water: int,
-                        review_high_water: int,
+                        review_high_water: int, salt: str,
                         created_at: Column | None = None) -> Replay:
     created_at = created_at if created_at is not None else run_clock()
     outcomes = []
 
     # ------------------------------------------------------------ accounts
-    signups = _cut(assess_signups(users, logs["signup_requests"]))
+    signups = _cut(assess_signups(users, logs["signup_requests"], salt))
     outcomes.append(_outcome(signups, "signup_requests", F.col("status")))
     created = new_accounts(signups).join(
         signups.select(F.col("user_id").alias("_u"), F.col("seq").alias("_since")),

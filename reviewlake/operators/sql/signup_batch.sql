@@ -1,4 +1,4 @@
--- Status of each signup, and the account id derived from seq for accepted ones.
+-- Status of each signup; account ids are random and left out.
 WITH s AS (
     SELECT *,
            CASE WHEN coalesce(email, '') = '' OR coalesce(first_name, '') = ''
@@ -18,12 +18,6 @@ j AS (
                 WHEN taken THEN 'User already exist!'
                 WHEN f.first_ok IS NOT NULL AND s.seq > f.first_ok THEN 'User already exist!'
                 WHEN too_long THEN 'Value Too Long'
-                ELSE 'accepted' END AS status,
-           sha256('reviewlake-signup:' || CAST(s.seq AS VARCHAR)) AS h
+                ELSE 'accepted' END AS status
     FROM s LEFT JOIN firsts f ON s.email = f.email)
-SELECT seq, status,
-       CASE WHEN status = 'accepted' THEN
-           substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-4' || substr(h, 14, 3) || '-'
-           || substr('89ab', ((instr('0123456789abcdef', substr(h, 17, 1)) - 1) % 4) + 1, 1)
-           || substr(h, 18, 3) || '-' || substr(h, 21, 12) END AS user_id
-FROM j
+SELECT seq, status FROM j

@@ -108,3 +108,9 @@ def run_product_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFr
 def run_monthly_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewed product id and UTC month: count and truncated average."""
     return ratings.monthly_product_ratings(load_table(spark, tables_dir, "reviews"))
+
+
+def run_reviewer_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's reviewers ranked by their written reviews."""
+    return ratings.reviewer_leaderboard(load_table(spark, tables_dir, "users"),
+                                        load_table(spark, tables_dir, "reviews"))

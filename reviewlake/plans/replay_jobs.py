@@ -13,7 +13,7 @@ from reviewlake.operators.replay import replay_request_logs
 from reviewlake.schemas import REQUEST_LOGS
 from reviewlake.session import new_run_dir
 from reviewlake.sources.tables import (commit_attempt, committed_attempt, high_water_of,
-                                       load_table, new_attempt, next_high_water, table_path,
+                                       load_table, new_attempt, next_high_water, run_salt, table_path,
                                        write_snapshot)
 
 
@@ -30,7 +30,7 @@ def run_replay_request_logs(spark: SparkSession, tables_dir: str, out_dir: str |
         result = replay_request_logs(load_table(spark, tables_dir, "users"),
                                      load_table(spark, tables_dir, "products"),
                                      load_table(spark, tables_dir, "reviews"),
-                                     logs, phw, rhw, run_clock(run_time))
+                                     logs, phw, rhw, run_salt(spark, run_dir), run_clock(run_time))
         write_snapshot(result.users, f"{attempt}/users", "user_id")
         write_snapshot(result.products, f"{attempt}/products", "product_id",
                        next_high_water(phw, result.new_product_ids, "product_id"))

@@ -1,11 +1,11 @@
-"""Streaming jobs: read a table or log as a stream (one file per
-micro-batch, in file order), keep results current as data arrives, and
-return the final result read back from what the stream wrote.
+"""Streaming jobs: read a table or log as a stream, keep results current as
+data arrives, and return the final result read back from what the stream wrote.
 
 Each job checkpoints under its run folder, so running it again on the same
 folder resumes where it stopped: no request is lost or applied twice.
-``files_per_batch`` sets how many new files one micro-batch takes (one keeps
-strict file order; raise it for tables of many files).
+A micro-batch takes all files that have arrived since the last one, so that
+requests waiting together are settled in ``seq`` order whatever their files;
+``files_per_batch`` bounds it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from reviewlake.operators.changes import assess_signups, new_accounts, run_clock
 from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS
 from reviewlake.session import new_run_dir
 from reviewlake.sources.tables import (commit_attempt, committed_attempt, high_water_of,
-                                       load_table, new_attempt, table_path)
+                                       load_table, new_attempt, run_salt, table_path)
 from reviewlake.streaming import operators as ops
 from reviewlake.streaming.sources import stream_table
 
@@ -69,7 +69,9 @@ def _committed(spark: SparkSession, run_dir: str, output: str,
     try:
         markers = (spark.read.text(f"{run_dir}/batches/*/_COMMITTED")
                    .select(F.input_file_name().alias("marker"), "value").collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     paths = []
     for m in markers:
@@ -84,7 +86,7 @@ def _committed(spark: SparkSession, run_dir: str, output: str,
 
 def run_live_product_ratings(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Per-product review counts and one-place truncated averages, updated
     after every arrival batch of reviews."""
     run_dir = out_dir or new_run_dir(spark, "live_product_ratings")
@@ -98,7 +100,7 @@ def run_live_product_ratings(spark: SparkSession, tables_dir: str,
 
 def run_daily_review_counts_stream(spark: SparkSession, tables_dir: str,
                                    out_dir: str | None = None,
-                                   files_per_batch: int = 1) -> DataFrame:
+                                   files_per_batch: int | None = None) -> DataFrame:
     """Reviews per product and UTC day, late arrivals counted in their day."""
     run_dir = out_dir or new_run_dir(spark, "daily_review_counts_stream")
     reviews = stream_table(spark, tables_dir, "reviews", files_per_batch)
@@ -110,7 +112,7 @@ def run_daily_review_counts_stream(spark: SparkSession, tables_dir: str,
 
 def run_review_requests_stream(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Type and check review requests as they arrive; accepted reviews are
     appended to the reviews table (``reviews`` of each committed batch),
     rejected requests quarantined with reasons (``quarantine``).
@@ -141,22 +143,22 @@ def run_review_requests_stream(spark: SparkSession, tables_dir: str,
 
 def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Validate signups as they arrive; emails taken by stored accounts or by
     signups accepted in earlier micro-batches (kept on disk, so across
     restarts) are refused; accepted accounts are appended to the users table
-    (``accounts`` of each committed batch). Files are taken in arrival order,
-    which for a request log is ``seq`` order; within a micro-batch the lowest
+    (``accounts`` of each committed batch). Within a micro-batch the lowest
     ``seq`` of an email wins."""
     run_dir = out_dir or new_run_dir(spark, "signup_requests_stream")
     users = load_table(spark, tables_dir, "users")
+    salt = run_salt(spark, run_dir)
 
     def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
         known = users.select("email")
         earlier = _committed(spark, run_dir, "accounts", before=batch_id)
         if earlier is not None:
             known = known.unionByName(earlier.select("email"))
-        assessed = assess_signups(known, batch).persist()
+        assessed = assess_signups(known, batch, salt).persist()
         new_accounts(assessed).write.parquet(f"{attempt}/accounts")
         assessed.select("seq", "status", "user_id").write.parquet(f"{attempt}/outcome")
         assessed.unpersist()
@@ -169,7 +171,7 @@ def run_signup_requests_stream(spark: SparkSession, tables_dir: str,
 
 def run_profile_patches_stream(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     """Keep accounts current as profile edits arrive, allowing only each
     account's own caller; returns the touched accounts in final form."""
     run_dir = out_dir or new_run_dir(spark, "profile_patches_stream")
@@ -184,7 +186,7 @@ def run_profile_patches_stream(spark: SparkSession, tables_dir: str,
 
 def run_request_log_ingest(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Merge the nine request logs, read as streams, into one journal."""
     run_dir = out_dir or new_run_dir(spark, "request_log_ingest")
     streams = [ops.journal_rows(stream_table(spark, tables_dir, name, files_per_batch), name)

@@ -89,6 +89,10 @@ REQUEST_LOGS = {
     "product_deletes": _log("product_id"),
 }
 
-ALL_TABLES = {**SNAPSHOTS, **REQUEST_LOGS}
+# What a catalog refresh leaves for the next one; a product may have several rows.
+CATALOG_TOTALS = StructType([StructField(name, LongType(), True) for name in (
+    "total_id", "product_id", "review_count", "rated_count", "rating_sum")])
+
+ALL_TABLES = {**SNAPSHOTS, **REQUEST_LOGS, "catalog_totals": CATALOG_TOTALS}
 
 PATCH_FIELDS = ["first_name", "last_name", "bio_description", "display_picture", "cover_photo"]

@@ -7,7 +7,10 @@ never over the one being read.
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from reviewlake.schemas import ALL_TABLES, KEYS
 
 HIGH_WATER_FOLDER = "_high_water"
 COMMIT_MARKER = "_COMMITTED"
+SALT_FILE = "_salt"
+FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -46,10 +51,17 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet under a fixed schema, after checking the file footers.
 
-    Only footers are read for the check; no schema is inferred from the data,
+    Every file must hold all declared columns, since Spark reads one that a
+    file lacks as NULL. Only footers are read for the check, several at a time,
     and extra stored columns are not returned.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    whole = spark.read.parquet(path)
+    check_schema(whole.schema, schema, path)
+    files = [unquote(f) for f in whole.inputFiles()]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as readers:
+            for file, found in zip(files, readers.map(lambda f: spark.read.parquet(f).schema, files)):
+                check_schema(found, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -91,16 +103,34 @@ def _is_serial(df: DataFrame, key: str) -> bool:
 
 
 def high_water_of(spark: SparkSession, path: str, key: str) -> int:
-    """The id high-water mark of a snapshot: the mark recorded beside it (or
-    the largest stored id, if larger), or the largest stored id when the
-    snapshot carries none; 0 for an empty snapshot."""
-    stored = spark.read.parquet(path).agg(F.max(key)).first()[0] or 0
+    """The id high-water mark of a snapshot: the mark recorded beside it, or
+    the largest stored id when the snapshot carries none; 0 for an empty
+    snapshot."""
     try:
         recorded = (spark.read.schema("high_water bigint").json(f"{path}/{HIGH_WATER_FOLDER}")
                     .agg(F.max("high_water")).first()[0])
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         recorded = None
-    return max(int(stored), int(recorded or 0))
+    if recorded is None:
+        recorded = spark.read.parquet(path).agg(F.max(key)).first()[0]
+    return int(recorded or 0)
+
+
+def run_salt(spark: SparkSession, run_dir: str) -> str:
+    """A random text kept in a run folder from its first use on: values hashed
+    with it differ from run to run, can't be guessed, and stay the same when a
+    stopped run goes on."""
+    path = f"{run_dir}/{SALT_FILE}"
+    try:
+        return spark.read.text(path).first().value
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    (spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1)
+     .write.mode("errorifexists").text(path))
+    return spark.read.text(path).first().value
 
 
 def committed_attempt(spark: SparkSession, run_dir: str) -> str | None:

@@ -39,7 +39,7 @@ def test_signups(spark, tables):
         (7, {**base, "email": "long@example.com", "first_name": "n" * 256}),
         (8, {**base, "email": "long@example.com"}),
     ])
-    ch = changes.signup_batch(users, req)
+    ch = changes.signup_batch(users, req, "salt")
     status = by_seq(ch.outcome, "status")
     assert status == {1: "User already exist!", 2: "accepted", 3: "accepted",
                       4: "User already exist!", 5: "Invalid Email", 6: "Missing Credentials",

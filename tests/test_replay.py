@@ -43,7 +43,7 @@ def replayed(spark):
         (15, "review_deletes", {"review_id": "4"}),
         (16, "review_deletes", {"review_id": "7"}),
     ]
-    return replay_request_logs(users, products, reviews, logs_from(spark, rows), 3, 5)
+    return replay_request_logs(users, products, reviews, logs_from(spark, rows), 3, 5, "salt")
 
 
 def test_outcomes(replayed):
@@ -81,7 +81,7 @@ def test_single_log_replay_matches_batch_job(spark, small_tables, log_name):
     rhw = reviews.agg(F.max("review_id")).first()[0]
     clock = changes.run_clock(dt.datetime(2025, 1, 1))
     result = replay_request_logs(users, products, reviews, _only(spark, small_tables, log_name),
-                                 phw, rhw, clock)
+                                 phw, rhw, "salt", clock)
     status = {r.seq: r.status for r in result.outcome.collect()}
     log = load_table(spark, small_tables, log_name)
     if log_name == "review_requests":
@@ -99,6 +99,6 @@ def test_single_log_replay_matches_batch_job(spark, small_tables, log_name):
             {s for s, v in status.items() if v == "accepted"}
         assert sorted(result.reviews.collect()) == sorted(batch.table.collect())
     else:
-        batch = changes.signup_batch(users, log)
+        batch = changes.signup_batch(users, log, "salt")
         assert {r.seq: r.status for r in batch.outcome.collect()} == status
         assert sorted(result.users.collect()) == sorted(batch.table.collect())

@@ -48,7 +48,7 @@ def too_long(v, n):
 
 
 def account_id(seq):
-    h = hashlib.sha256(f"reviewlake-signup:{seq}".encode()).hexdigest()
+    h = hashlib.sha256(f"salt:{seq}".encode()).hexdigest()
     return f"{h[:8]}-{h[8:12]}-4{h[13:16]}-{'89ab'[int(h[16], 16) % 4]}{h[17:20]}-{h[20:32]}"
 
 
@@ -201,7 +201,7 @@ def test_replay_equals_one_at_a_time(spark, folder):
     logs = {n: load_table(spark, tables, n) for n in REQUEST_LOGS}
     phw = p.agg({"product_id": "max"}).first()[0]
     rhw = r.agg({"review_id": "max"}).first()[0]
-    result = replay_request_logs(u, p, r, logs, phw, rhw, run_clock(RUN_TIME))
+    result = replay_request_logs(u, p, r, logs, phw, rhw, "salt", run_clock(RUN_TIME))
     requests = [(n, row.asDict()) for n, df in logs.items() for row in df.collect()]
     users, products, reviews, status = simulate(
         [x.asDict() for x in u.collect()], [x.asDict() for x in p.collect()],

@@ -3,6 +3,7 @@ results and resume without counting anything twice."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.operators import ratings
@@ -20,10 +21,37 @@ def test_rerun_returns_committed_result(spark, small_tables, out_dir):
 
 def test_signup_rerun_creates_no_account_twice(spark, small_tables, out_dir):
     a = spark_rows(change_jobs.run_signup_batch(spark, small_tables, out_dir))
-    b = spark_rows(change_jobs.run_signup_batch(spark, small_tables))
+    b = spark_rows(change_jobs.run_signup_batch(spark, small_tables, out_dir))
     assert a == b
 
 
+def test_account_ids_differ_between_runs(spark, small_tables, out_dir):
+    runs = [change_jobs.run_signup_batch(spark, small_tables, os.path.join(out_dir, r)) for r in "ab"]
+    ids = [{r.user_id for r in run.collect() if r.user_id} for run in runs]
+    assert ids[0] and len(ids[0]) == len(ids[1]) and not ids[0] & ids[1]
+    assert [spark_rows(run.drop("user_id")) for run in runs][0] == spark_rows(runs[1].drop("user_id"))
+
+
+def test_signups_in_files_out_of_order_equal_batch(spark, small_tables, out_dir):
+    tables = os.path.join(out_dir, "tables")
+    log = spark.read.parquet(f"{small_tables}/signup_requests.parquet")
+    log.repartition(4, F.col("seq") % 7).write.parquet(f"{tables}/signup_requests.parquet")
+    spark.read.parquet(f"{small_tables}/users.parquet").write.parquet(f"{tables}/users.parquet")
+    want = change_jobs.run_signup_batch(spark, tables, os.path.join(out_dir, "b"))
+    got = stream_jobs.run_signup_requests_stream(spark, tables, os.path.join(out_dir, "s"))
+    assert spark_rows(got.drop("user_id")) == spark_rows(want.drop("user_id"))
+
+
+@pytest.mark.parametrize("order", [("whole", "part"), ("part", "whole")])
+def test_a_file_without_a_declared_column_is_refused(spark, small_tables, out_dir, order):
+    from reviewlake.sources.tables import SchemaMismatch, load_table
+    reviews = spark.read.parquet(f"{small_tables}/reviews.parquet").limit(50).coalesce(1)
+    for kind in order:
+        (reviews if kind == "whole" else reviews.drop("rating")).write.mode("append").parquet(f"{out_dir}/reviews.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_table(spark, out_dir, "reviews")
+
+
 def test_high_water_mark_is_kept_beside_snapshot(spark, small_tables, out_dir):
     change_jobs.run_delete_reviews(spark, small_tables, out_dir)
     attempt = [p for p in os.listdir(out_dir) if p.startswith("attempt-")][0]
@@ -85,6 +113,12 @@ def test_catalog_refresh_from_previous_totals_equals_recompute(spark, small_tabl
     assert spark_rows(merged) == spark_rows(recomputed)
 
 
+def test_catalog_refresh_from_stored_totals_equals_recompute(spark, small_tables, out_dir):
+    want = spark_rows(change_jobs.run_catalog_after_review_changes(spark, small_tables))
+    for _ in range(2):
+        assert spark_rows(change_jobs.run_catalog_refresh_from_totals(spark, small_tables, out_dir)) == want
+
+
 def test_review_request_stream_equals_batch_and_resumes(spark, small_tables, out_dir):
     want = spark_rows(change_jobs.run_insert_reviews(spark, small_tables,
                                                      os.path.join(out_dir, "batch")))
@@ -94,10 +128,10 @@ def test_review_request_stream_equals_batch_and_resumes(spark, small_tables, out
 
 
 def test_signup_stream_equals_batch(spark, small_tables, out_dir):
-    want = spark_rows(change_jobs.run_signup_batch(spark, small_tables,
-                                                   os.path.join(out_dir, "batch")))
-    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, small_tables,
-                                                            os.path.join(out_dir, "stream")))
+    want = spark_rows(change_jobs.run_signup_batch(spark, small_tables, os.path.join(out_dir, "batch"))
+                      .drop("user_id"))
+    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, small_tables, os.path.join(out_dir, "stream"))
+                     .drop("user_id"))
     assert got == want
 
 
@@ -125,9 +159,9 @@ def _split_log(spark, small_tables, target, name, parts=3):
 def test_signup_stream_over_many_batches_equals_batch(spark, small_tables, out_dir):
     tables = os.path.join(out_dir, "tables")
     _split_log(spark, small_tables, tables, "signup_requests")
-    want = spark_rows(change_jobs.run_signup_batch(spark, tables, os.path.join(out_dir, "b")))
-    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, tables,
-                                                            os.path.join(out_dir, "s")))
+    want = spark_rows(change_jobs.run_signup_batch(spark, tables, os.path.join(out_dir, "b")).drop("user_id"))
+    got = spark_rows(stream_jobs.run_signup_requests_stream(spark, tables, os.path.join(out_dir, "s"),
+                                                            files_per_batch=1).drop("user_id"))
     assert got == want
 
 
@@ -135,8 +169,8 @@ def test_review_request_stream_over_many_batches_equals_batch(spark, small_table
     tables = os.path.join(out_dir, "tables")
     _split_log(spark, small_tables, tables, "review_requests")
     want = spark_rows(change_jobs.run_insert_reviews(spark, tables, os.path.join(out_dir, "b")))
-    got = spark_rows(stream_jobs.run_review_requests_stream(spark, tables,
-                                                            os.path.join(out_dir, "s")))
+    got = spark_rows(stream_jobs.run_review_requests_stream(spark, tables, os.path.join(out_dir, "s"),
+                                                            files_per_batch=1))
     assert got == want
 
 
@@ -144,8 +178,8 @@ def test_profile_stream_over_many_batches_equals_batch(spark, small_tables, out_
     tables = os.path.join(out_dir, "tables")
     _split_log(spark, small_tables, tables, "profile_patches")
     want = spark_rows(change_jobs.run_profile_edit_batch(spark, tables, os.path.join(out_dir, "b")))
-    got = spark_rows(stream_jobs.run_profile_patches_stream(spark, tables,
-                                                            os.path.join(out_dir, "s")))
+    got = spark_rows(stream_jobs.run_profile_patches_stream(spark, tables, os.path.join(out_dir, "s"),
+                                                            files_per_batch=1))
     assert got == want
 
 
