@@ -72,26 +72,17 @@ def users_all_pages(users: DataFrame, size: int) -> DataFrame:
     return pages.select("page", F.lit(total).cast("bigint").alias("count"), "rows")
 
 
-def users_offset_page(users: DataFrame, page: int, size: int,
-                      top_k_limit: int = 100_000) -> DataFrame:
+def users_offset_page(users: DataFrame, page: int, size: int) -> DataFrame:
     """Exactly one row: total ``count`` and ``rows``, the JSON page at offset
     ``(page - 1) * size``; ``rows`` is NULL past the end, never ``[]``.
 
-    A page within the first ``top_k_limit`` rows is cut from a bounded top-k
-    (each partition keeps at most ``page * size`` rows); a deeper page uses
-    positions computed in parallel, so no task ever holds ``offset + size``
-    unbounded rows.
+    Positions are computed in parallel, so no task ever holds ``offset + size``
+    rows, however deep the page.
     """
     _check_size(size)
     if page < 1:
         raise ValueError("page must be at least 1")
-    public = users.select(*PUBLIC_USER_COLUMNS)
-    if page * size <= top_k_limit:
-        ranked = first_rows(public, _by_id(), page * size, "_rank")
-        wanted = ranked.withColumn("page", (F.floor((F.col("_rank") - 1) / size) + 1).cast("bigint"))
-    else:
-        wanted = _page_rows(users, size)
-    packed = _pack_pages(wanted.filter(F.col("page") == F.lit(page)))
+    packed = _pack_pages(_page_rows(users, size).filter(F.col("page") == F.lit(page)))
     total = users.count()
     # A global aggregate always yields one row: the page, or NULL past the end.
     return packed.agg(F.lit(total).cast("bigint").alias("count"), F.max("rows").alias("rows"))

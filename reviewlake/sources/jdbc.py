@@ -11,36 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.schemas import PRODUCTS, REVIEWS, USERS
 
-HEX = "0123456789abcdef"
 
 _COLUMNS = {"users": USERS, "products": PRODUCTS, "reviews": REVIEWS}
 _SERIAL_KEYS = {"products": "product_id", "reviews": "review_id"}
 
 
 def uuid_range_predicates(column: str, splits: int = 16) -> list[str]:
-    """WHERE clauses covering every UUID text value exactly once.
+    """WHERE clauses that cover every UUID exactly once in ``splits`` equal ranges.
 
-    Splits on the first one or two hexadecimal digits; NULL keys and any value
-    outside the hexadecimal alphabet fall into the last clause.
+    Bounds are whole UUIDs, so they compare with a text column and with a column
+    of the database's UUID type. NULL keys fall into the first clause.
     """
-    if splits <= 16:
-        bounds = [HEX[i * 16 // splits] for i in range(splits)]
-    else:
-        step = 256 // min(splits, 256)
-        bounds = [HEX[i // 16] + HEX[i % 16] for i in range(0, 256, step)]
-    clauses = []
-    for i, low in enumerate(bounds):
-        high = bounds[i + 1] if i + 1 < len(bounds) else None
-        lower = f"{column} >= '{low}'" if i > 0 else None
-        upper = f"{column} < '{high}'" if high is not None else None
-        parts = [p for p in (lower, upper) if p]
-        clause = " AND ".join(parts) if parts else "1 = 1"
-        if i == 0:
-            clause = f"({clause}) OR {column} < '0'"
-        if high is None:
-            clause = f"({clause}) OR {column} IS NULL"
-        clauses.append(clause)
-    return clauses
+    bounds = [f"'{i * 2**32 // splits:08x}-0000-0000-0000-000000000000'" for i in range(1, splits)]
+    if not bounds:
+        return ["1 = 1"]
+    middle = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *middle, f"{column} >= {bounds[-1]}"]
 
 
 def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, str],
@@ -48,17 +34,22 @@ def read_jdbc(spark: SparkSession, url: str, name: str, properties: dict[str, st
               upper_bound: int | None = None) -> DataFrame:
     """Read ``users``, ``products`` or ``reviews`` in parallel key ranges.
 
-    For the serial tables give the key bounds (for example from
-    ``SELECT min(id), max(id)`` run once); rows outside them are still read,
-    by the first and last partitions. Only the declared columns are selected.
+    The serial tables are split between the given key bounds, or else between
+    their smallest and largest key, which one query fetches first; rows outside
+    the bounds are still read, by the first and last partitions. Only the
+    declared columns are selected.
     """
     schema = _COLUMNS[name]
     query = "(SELECT {} FROM {}) AS t".format(", ".join(f.name for f in schema.fields), name)
-    if name in _SERIAL_KEYS and lower_bound is not None and upper_bound is not None:
-        df = spark.read.jdbc(url, query, column=_SERIAL_KEYS[name],
-                             lowerBound=lower_bound, upperBound=upper_bound,
+    if name in _SERIAL_KEYS:
+        key = _SERIAL_KEYS[name]
+        if lower_bound is None or upper_bound is None:
+            ends = spark.read.jdbc(url, f"(SELECT min({key}) AS low, max({key}) AS high FROM {name}) AS t",
+                                   properties=properties).first()
+            lower_bound, upper_bound = ends[0] or 0, ends[1] or 0
+        df = spark.read.jdbc(url, query, column=key, lowerBound=lower_bound, upperBound=upper_bound + 1,
                              numPartitions=num_partitions, properties=properties)
     else:
-        df = spark.read.jdbc(url, query, predicates=uuid_range_predicates("user_id", num_partitions)
-                             if name == "users" else None, properties=properties)
+        df = spark.read.jdbc(url, query, predicates=uuid_range_predicates("user_id", num_partitions),
+                             properties=properties)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

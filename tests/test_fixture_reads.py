@@ -161,9 +161,9 @@ def test_running_total_matches_cumulative_sum(spark, span):
     assert got == want
 
 
-@pytest.mark.parametrize("page", [1, 2, 3])
-def test_offset_page_same_by_top_k_and_by_positions(tables, page):
+@pytest.mark.parametrize("page", [1, 2, 3, 50])
+def test_offset_page_is_that_one_of_all_pages(tables, page):
     users, _, _ = tables
-    by_top_k = paging.users_offset_page(users, page, 2).collect()
-    by_positions = paging.users_offset_page(users, page, 2, top_k_limit=0).collect()
-    assert by_top_k == by_positions
+    every = {r.page: r.rows for r in paging.users_all_pages(users, 2).collect()}
+    [got] = paging.users_offset_page(users, page, 2).collect()
+    assert (got["count"], got.rows) == (users.count(), every.get(page))

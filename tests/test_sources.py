@@ -68,9 +68,14 @@ def test_owner_documents_keep_nulls_and_microseconds(spark, out_dir):
 
 
 def test_uuid_range_predicates_cover_all_text_once():
-    clauses = uuid_range_predicates("user_id", 16)
-    assert len(clauses) == 16
-    assert clauses[0].endswith("OR user_id < '0'") and clauses[-1].endswith("OR user_id IS NULL")
+    import duckdb
+    for kind in ("VARCHAR", "UUID"):
+        con = duckdb.connect()
+        con.execute(f"CREATE TABLE t AS SELECT CAST(uuid() AS {kind}) AS user_id FROM range(2000) UNION ALL SELECT NULL")
+        for splits in (1, 2, 16, 700):
+            clauses = uuid_range_predicates("user_id", splits)
+            counts = [con.execute(f"SELECT count(*) FROM t WHERE {c}").fetchone()[0] for c in clauses]
+            assert len(clauses) == splits and sum(counts) == 2001
 
 
 def test_status_document_on_odd_rows(spark, out_dir):
