@@ -1,10 +1,10 @@
-"""Main text of web pages by templates deduced from each host's pages.
+"""Main text of web pages by templates deduced from each site's pages.
 
-Pages of a host are made from one template. Elements whose numbers of occurrence
-agree on every page of the host form an equivalence class; the class that occurs
-once per page frames the template's slots, and the slot with the article is the
-one to extract. Lines outside it that stand on nearly all pages are the
-template's own.
+Pages of a site are made from one template. Its tokens are elements and lines of
+text. Tokens with the same number of occurrences on every page form an equivalence
+class, and classes that stand on nearly all pages make up the template: elements
+that occur once frame its slots, one inside the other, and lines are the template's
+own text. The slot with the article is the one to extract.
 """
 
 from __future__ import annotations
@@ -48,14 +48,15 @@ class Block(NamedTuple):
 
 def blocks_of(html: str) -> tuple[list[Block], Counter]:
     """The blocks of a page in order, and how often each element occurs. Elements
-    are named by tag and by class, id and role without digits."""
+    are named by tag and by class, id and role without digits; those meant for the
+    main text also by tag alone, as their classes often tell the topic."""
     blocks, seen, stack, held, at = [], Counter(), [], [], 0
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append(Block(text, tuple(s[1] for s in stack), any(s[2] for s in stack)))
+            blocks.append(Block(text, tuple(name for s in stack for name in s[1]), any(s[2] for s in stack)))
 
     for found in _TOKEN.finditer(html):
         held.append(html[at:found.start()])
@@ -77,11 +78,11 @@ def blocks_of(html: str) -> tuple[list[Block], Counter]:
         if tag == "p":  # a paragraph ends the one before it
             while stack and stack[-1][0] == "p":
                 stack.pop()
-        label = ".".join([tag, *names])
-        seen[label] += 1
+        labels = {".".join([tag, *names]), tag} if tag in _MAIN else {".".join([tag, *names])}
+        seen.update(labels)
         if tag not in _VOID:
             inside = any(s[0] in _MAIN for s in stack)
-            stack.append((tag, label, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names) or tag == "header" and not inside))
+            stack.append((tag, labels, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names) or tag == "header" and not inside))
     held.append(html[at:])
     close()
     return blocks, seen
@@ -91,60 +92,67 @@ def _line(text: str) -> str:
     return f"#{zlib.crc32(text.encode()):08x}{len(text)}"
 
 
-def _outside(block: Block) -> bool:
-    return not any(name.split(".")[0] in _MAIN for name in block.around)
-
-
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), ("token", pa.string()), ("times", pa.int64()), ("chars", pa.int64())])
     for batch in batches:
         rows = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        for host, page, html in zip(*[batch[c].to_pylist() for c in ("host", "page_id", "html")]):
             blocks, seen = blocks_of(html or "")
             chars = Counter()
             for block in blocks:
                 if not block.aside:
                     chars.update(dict.fromkeys(block.around, len(block.text)))
-            lines = Counter(_line(b.text) for b in blocks if _outside(b))
-            rows += [(host, name, times, chars[name]) for name, times in (seen + lines).items()]
-        columns = list(zip(*rows)) or [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                                         ["host", "name", "times", "chars"])
+            seen.update(_line(b.text) for b in blocks)
+            rows += [(host, page, token, times, chars[token]) for token, times in seen.items()]
+        columns = list(zip(*rows)) or [[]] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, slot, own in zip(*[batch[c].to_pylist() for c in ("html", "slot", "own")]):
-            blocks, _ = blocks_of(html or "")
-            frame = next((m for m in _MAIN if any(n.split(".")[0] == m for b in blocks for n in b.around)), None)
-            if frame:
-                inside = [b for b in blocks if any(n.split(".")[0] == frame for n in b.around)]
-            else:
-                fixed = set(own or ())
-                inside = [b for b in blocks if (not slot or slot in b.around) and _line(b.text) not in fixed]
-            texts.append("\n".join(b.text for b in inside if not b.aside))
+        for html, slots, own in zip(*[batch[c].to_pylist() for c in ("html", "slots", "own")]):
+            blocks, seen = blocks_of(html or "")
+            slot = next((s for s in slots or () if s in seen), None)
+            # An element meant for the main text holds none of the template's own.
+            fixed = () if slot in _MAIN else set(own or ())
+            texts.append("\n".join(b.text for b in blocks if not b.aside and (slot is None or slot in b.around)
+                                   and not (fixed and _line(b.text) in fixed)))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                           pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def host_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
-    """(host, slot, own) for hosts of ``least_pages`` or more: the element that
-    holds the article, and the lines that belong to the template.
+def site_templates(pages: DataFrame, least_pages: int = 3, support: float = 0.9) -> DataFrame:
+    """(host, slots, own) for every host of ``pages`` (host, page_id, html): the
+    elements that frame the article, innermost first, and the template's own lines.
 
-    Names with equal counts on all pages of a host have equal sums of a hash of
-    page and count, so classes are found by adding up, whatever a host's size. The
-    slot is the innermost element that occurs once on every page and holds most of
-    the text.
+    Every host is a site; those of fewer than ``least_pages`` pages count as one site
+    together. Tokens with equal counts on all pages have equal sums of a hash of page
+    and count, so classes are found by adding up, whatever a site's size. A class
+    belongs to the template if ``support`` of the pages have it. Slots are elements of
+    classes with two tokens or more, occur once on a page, and hold most of the text
+    or are meant to.
     """
-    counted = pages.select("host", "html").mapInArrow(_occurrences, "host string, name string, times long, chars long")
-    names = counted.groupBy("host", "name").agg(F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all")).filter(F.col("all") >= least_pages)
-    fixed = names.join(sizes, "host").filter(F.col("pages") >= F.col("all") * 0.9)
-    once = ~F.col("name").startswith("#") & (F.col("pages") == F.col("all")) & (F.col("times") == F.col("all"))
-    most = fixed.filter(once).groupBy("host").agg(F.max("chars").alias("most"))
-    return fixed.join(most, "host", "left").groupBy("host").agg(
-        F.min_by("name", F.when(once & (F.col("chars") * 2 > F.col("most")), F.struct("chars", "name"))).alias("slot"),
-        F.collect_set(F.when(F.col("name").startswith("#"), F.col("name"))).alias("own"))
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    sites = stored(sizes.withColumn("site", F.when(F.col("n") >= least_pages, F.col("host")).otherwise("")), "sites")
+    totals = [F.sum("pages").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"), F.bit_xor("places").alias("places")]
+    counted = pages.select("host", "page_id", "html").mapInArrow(
+        _occurrences, "host string, page_id long, token string, times long, chars long")
+    of_host = (counted.withColumn("pages", F.lit(1)).withColumn("places", F.xxhash64("page_id", "times"))
+               .groupBy("host", "token").agg(*totals))
+    tokens = stored(of_host.join(sites, "host").groupBy("site", "token").agg(*totals)
+                    .join(sites.groupBy("site").agg(F.sum("n").alias("all")), "site")
+                    .filter(F.col("pages") >= F.col("all") * support), "page-tokens")
+    same = ["site", "pages", "times", "places"]
+    classes = tokens.groupBy(*same).agg(F.count(F.lit(1)).alias("members"))
+    line = F.col("token").startswith("#")
+    frames = (tokens.filter(~line & (F.col("times") * support <= F.col("pages"))).join(classes, same).filter("members > 1")
+              .withColumn("meant", F.col("token").isin(*_MAIN)))
+    most = frames.groupBy("site").agg(F.max("chars").alias("most"))
+    slots = (frames.join(most, "site").filter(F.col("meant") | (F.col("chars") * 2 > F.col("most")))
+             .groupBy("site").agg(F.sort_array(F.collect_list(F.struct(~F.col("meant"), "chars", "token")))["token"].alias("slots")))
+    own = tokens.filter(line & (F.col("all") >= least_pages)).groupBy("site").agg(F.collect_list("token").alias("own"))
+    return sites.join(slots, "site", "left").join(own, "site", "left").select("host", "slots", "own")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -156,10 +164,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     comments and the template's own lines are left out.
 
     A null or empty page, or one without such text, has an empty ``text``. Pages
-    without a host share one template. Repeated rows are all returned. An empty
+    without a host count as a small site. Repeated rows are all returned. An empty
     table gives an empty frame. Other columns are ignored.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host_of(F.col("url")).alias("host"))
-    templates = stored(host_templates(rows), "page-templates")
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "slot", "own")
+    templates = stored(site_templates(rows), "page-templates")
+    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "slots", "own")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
