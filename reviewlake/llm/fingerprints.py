@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.links import candidate_pairs, verified
+from reviewlake.llm.links import band_members, central_pairs, verified
 from reviewlake.llm.near_copies import bands_of
 from reviewlake.llm.shingles import shingles_of, words_of
 from reviewlake.llm.tables import n_chunks, stored
@@ -122,5 +122,5 @@ def similar_pairs(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null").dropDuplicates(["id"])
     banded = texts.mapInArrow(_bands, "id long, n long, bands array<long>")
     # Sizes count repeated shingles here, so they rule nothing out.
-    pairs = candidate_pairs(stored(banded.withColumn("n", F.lit(1)), "bands"), percent / 100)
+    pairs = central_pairs(band_members(banded.withColumn("n", F.lit(1))), percent)
     return verified(pairs, texts, WIDTH, percent)

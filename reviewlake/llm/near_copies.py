@@ -5,6 +5,10 @@ to one bin and a value; later rounds send all shingles to one bin each. A bin
 keeps the smallest value of the earliest round that reached it, so that every
 coordinate is filled, two sets agree in a coordinate with the probability of
 their Jaccard similarity, and one or two rounds do for most texts.
+
+Sets that share a band of coordinates are compared in full: first with a few
+central ones, which joins most families, then every pair that could still join
+two components.
 """
 
 from __future__ import annotations
@@ -17,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.filters import rows_in
-from reviewlake.llm.links import candidate_pairs, components, verified
+from reviewlake.llm.links import band_members, central_pairs, components, merged, remaining_pairs, verified
 from reviewlake.llm.shingles import distinct_per_text, mixed, shingles_of, words_of
 from reviewlake.llm.tables import stored
 
-# 24 bands of 5 coordinates: sets with a similarity of 0.8 share a band with
-# probability 0.9999, of 0.85 with 0.999999.
-BINS, BAND = 120, 5
+# The first coordinates make 24 bands of 5: sets with a similarity of 0.8 share a
+# band with probability 0.9999, of 0.85 with 0.999999. All of them estimate the
+# similarity with a standard deviation of 0.02.
+BINS, BANDED, BAND = 480, 120, 5
 _EMPTY = np.uint64((1 << 64) - 1)
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, 2 * BINS + 2, dtype=np.uint64)
 
@@ -54,6 +59,24 @@ def bands_of(bins: np.ndarray, band: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def marks_of(bins: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate, 32 coordinates to a 64-bit value."""
+    bits = (mixed(bins) & np.uint64(3)).reshape(len(bins), -1, 32)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def most_apart(percent: int) -> int:
+    """How many bits of their marks sets with a similarity of ``percent``
+    hundredths may differ in: half of those of unequal coordinates, and 3.5
+    standard deviations more."""
+    unlike = 1 - percent / 100
+    return int(BINS * unlike + 3.5 * (BINS * (1.5 * unlike - unlike ** 2)) ** 0.5)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.reshape(-1)))
+
+
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     return (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
@@ -64,15 +87,13 @@ def _sketch(width: int):
         for batch in batches:
             for words in words_of(batch["text"]):
                 hashes, offsets = distinct_per_text(*shingles_of(words, width))
-                keys = bands_of(sketches_of(hashes, offsets), BAND)
+                bins = sketches_of(hashes, offsets)
                 n = np.diff(offsets)
-                bands = pa.ListArray.from_arrays(
-                    np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), pa.array(keys.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(words.first, len(n)), pa.array(n),
                     # Equal sets have equal sums of scrambled hashes.
                     pa.array(_sums(mixed(hashes ^ _SEEDS[-1]), offsets)), pa.array(_sums(mixed(hashes ^ _SEEDS[-2]), offsets)),
-                    bands], ["doc_id", "n", "set_a", "set_b", "bands"])
+                    _lists(bands_of(bins[:, :BANDED], BAND)), _lists(marks_of(bins))], ["doc_id", "n", "set_a", "set_b", "bands", "marks"])
     return sketch
 
 
@@ -91,18 +112,24 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     are ignored.
     """
     sketched = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _sketch(width), "doc_id long, n long, set_a long, set_b long, bands array<long>"), "sketches")
+        _sketch(width), "doc_id long, n long, set_a long, set_b long, bands array<long>, marks array<long>"), "sketches")
     filled = sketched.filter("n > 0 and doc_id is not null")
     # Equal sets are linked without a comparison: one of them stands for all.
     sets = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
-    chosen = (filled.join(sets.select("id").distinct(), filled["doc_id"] == F.col("id"), "left_semi")
-              .groupBy(F.col("doc_id").alias("id")).agg(F.first("n").alias("n"), F.first("bands").alias("bands")))
-    pairs = stored(candidate_pairs(chosen, percent / 100), "pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(rows_in(docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null"), stored(met, "met"))
-                   .dropDuplicates(["id"]), "texts")
-    links = verified(pairs, texts, width, percent)
-    joined = components(links)
+    chosen = stored(filled.join(sets.select("id").distinct(), filled["doc_id"] == F.col("id"), "left_semi")
+                    .groupBy(F.col("doc_id").alias("id")).agg(*[F.first(c).alias(c) for c in ("n", "bands", "marks")]), "sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        met = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "met")
+        return verified(pairs, stored(rows_in(texts, met).dropDuplicates(["id"]), "texts"), width, percent)
+
+    members = band_members(chosen)
+    first = stored(central_pairs(members, percent), "pairs")
+    joined = components(confirmed(first))
+    rest = stored(remaining_pairs(members, joined, first, chosen, BANDED // BAND, BINS // 32, percent, most_apart(percent)), "pairs")
+    if not rest.isEmpty():
+        joined = merged(joined, confirmed(rest))
     of_set = sets.join(joined, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     found = sketched.select("doc_id", "n", *[F.when(F.col("n") > 0, F.col(c)).alias(c) for c in ("set_a", "set_b")])
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
