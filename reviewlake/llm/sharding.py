@@ -1,92 +1,131 @@
 """Balanced label propagation: linked documents gather in shards of equal size.
 
-Documents start in shards drawn by hash. In every round each group of linked
-documents names the shard that already holds most of it, and its members move
-there as far as the shard's quota lasts, which takes away cut links. A last
-levelling brings all shards to the same size and moves documents without links
-first, since those cut nothing.
+Documents start in shards drawn by hash. Every group of linked documents names the
+shard that already holds most of it and moves there as a whole while the shard has
+room; groups that find it full are dealt, whole again, to shards with room left.
+Groups that take up much of a shard are placed before all others. Documents without
+links come last and bring the shards to the same size, since they cut nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.tables import n_chunks, stored, with_sum_before
 
-# Members of a group beyond this many rows move one by one instead of together.
-LARGE_GROUP = 10_000
+# Groups of more than this share of a shard are packed one by one; there are at
+# most a hundred for each shard, whatever the number of documents.
+LARGE_SHARE = 0.01
+
+
+def _number_at(values: list[float], shard: str) -> Column:
+    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col(shard) + 1)
 
 
-def _draw(*by: Column) -> Column:
-    """A number in [0, 1) fixed by the given columns."""
-    return F.pmod(F.xxhash64(*by), F.lit(1 << 30)) / float(1 << 30)
+def _packed(groups: list[tuple[str, int]], capacity: float, n_shards: int, spare: float,
+            choose: Callable) -> tuple[float, list[float], list[tuple[str, list[float], list[int]]]]:
+    """(bytes of groups cut although a shard could hold them, room left, places),
+    largest groups first. A place names the group's shards and where in the group
+    each one's part ends."""
+    room, cut, places = [capacity] * n_shards, 0.0, []
+    for group, size in groups:
+        fits = [s for s in range(n_shards) if room[s] >= size]
+        if not fits and size <= capacity:
+            fits = [s for s in range(n_shards) if room[s] + spare >= size]
+        if fits:
+            parts = [(choose(fits, key=lambda s: room[s]), size)]
+        else:
+            cut += size if size <= capacity else 0
+            parts, left = [], size
+            for s in sorted(range(n_shards), key=lambda s: -room[s]):
+                if left > 0 and room[s] > 0:
+                    parts.append((s, min(left, room[s])))
+                    left -= parts[-1][1]
+        for s, part in parts:
+            room[s] -= part
+        places.append((group, [float(end) for end in accumulate(p for _, p in parts)], [s for s, _ in parts]))
+    return cut, room, places
 
 
-def _loads(placed: DataFrame, n_shards: int) -> list[int]:
-    held = {r.shard: r.held for r in placed.groupBy("shard").agg(F.sum("size").alias("held")).collect()}
-    return [held.get(s, 0) for s in range(n_shards)]
+def _dealt(rows: DataFrame, key: str, chunks: int, room: list[float]) -> DataFrame:
+    """Set ``shard`` so that shards get rows in proportion to their room."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    free = [max(0.0, r) for r in room]
+    ends = [end * total / (sum(free) or 1.0) for end in accumulate(free)]
+    lined = with_sum_before(rows.withColumn("all", F.lit(0)), "all", F.pmod(F.xxhash64(key), F.lit(chunks)),
+                            [F.xxhash64(key), F.col(key)], "size", "before")
+    return lined.withColumn("shard", _part_at(F.array(*map(F.lit, ends)))).drop("all", "before")
 
 
-def _of_shard(values: list[float], shard: Column) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), shard + 1)
+def _part_at(ends: Column) -> Column:
+    """Which part holds the middle of a row that has ``before`` bytes ahead of it."""
+    at = F.col("before") + F.col("size") / 2
+    return F.least(F.size(ends) - 1, F.size(F.filter(ends, lambda end: end <= at))).cast("int")
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 8, group: Column | None = None,
-                    rounds: int = 3, slack: float = 0.05) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int = 8, group: Column | None = None, slack: float = 0.05) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of ``docs``.
 
     Rows with the same ``group`` are linked; by default those are equal texts.
     ``size`` is the text's bytes in UTF-8 plus one, and shards hold nearly equal
     sums of it. ``slot`` numbers a shard's rows from 0 without gaps.
 
+    All rows of a group are in one shard. Only a group larger than a shard is spread
+    over several, as few as can hold it, and so is one that would make every shard
+    exceed its share by more than ``slack``.
+
     A null group or null text links nothing (a null text has size 1 and a null
-    checksum). Repeated rows are placed one by one. A group larger than a shard
-    is spread over several. An empty table gives an empty frame. Other columns
-    are ignored.
+    checksum). Repeated rows are linked like others. An empty table gives an empty
+    frame. Other columns are ignored.
     """
     group = F.md5("text") if group is None else group
     base = stored(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32("text").alias("text_crc32"), group.cast("string").alias("group"))
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "row"), F.lit(n_shards)).cast("int")), "documents")
+        .withColumn("row", F.monotonically_increasing_id()), "documents")
     total, count = base.agg(F.sum("size"), F.count(F.lit(1))).first()
-    capacity = (total or 0) / n_shards
-    groups = base.filter(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    linked = stored(base.join(groups, "group").select("row", "size", "group", "n", "shard"), "linked")
-    others = [a - b for a, b in zip(_loads(base, n_shards), _loads(linked, n_shards))]
-    for turn in range(rounds):
-        held = linked.groupBy("group", "shard").agg(F.sum("size").alias("held"))
-        wish = held.groupBy("group").agg(F.max_by("shard", F.struct("held", "shard")).alias("wish"))
-        moving = linked.join(wish, "group")
-        wanted = {r.wish: r.size for r in moving.filter("shard != wish").groupBy("wish").agg(F.sum("size").alias("size")).collect()}
-        room = [capacity * (1 + slack) - a - b for a, b in zip(others, _loads(linked, n_shards))]
-        # Documents without links make way in the levelling, so they leave room.
-        odds = [min(1.0, max(0.0, (room[s] + others[s]) / max(1, wanted.get(s, 0)))) for s in range(n_shards)]
-        whole = F.when(F.col("n") > LARGE_GROUP, F.xxhash64("row")).otherwise(F.xxhash64("group"))
-        goes = _draw(whole, F.lit(turn)) < _of_shard(odds, F.col("wish"))
-        linked = stored(moving.withColumn("shard", F.when(goes, F.col("wish")).otherwise(F.col("shard")))
-                        .drop("wish"), "linked")
-    placed = (base.drop("shard").join(linked.select("row", "n", F.col("shard").alias("moved")), "row", "left")
-              .withColumn("shard", F.coalesce("moved", F.pmod(F.xxhash64("doc_id", "row"), F.lit(n_shards)).cast("int")))
-              .withColumn("one", F.lit(1)))
-    chunks = n_chunks(count)
-    # Linked documents first, group by group; the last ones leave a full shard.
-    near = F.when(F.col("n") <= LARGE_GROUP, F.xxhash64("group")).otherwise(F.xxhash64("row"))
-    chunk = F.pmod(near, F.lit(chunks)) + F.when(F.col("n").isNull(), chunks).otherwise(0)
-    lined = stored(with_sum_before(placed, "shard", chunk, [near, F.col("row")], "size", "before")
-                   .withColumn("leaves", F.col("before") + F.col("size") / 2 > capacity), "lined")
-    free, held = [], _loads(lined.filter("not leaves"), n_shards)
-    for s in range(n_shards):
-        free.append((free[-1] if free else 0.0) + max(0.0, capacity - held[s]))
-    leaving = with_sum_before(lined.filter("leaves").drop("before").withColumn("all", F.lit(0)), "all",
-                              F.pmod(F.xxhash64("row"), F.lit(chunks)), [F.xxhash64("row"), F.col("row")], "size", "before")
-    at = F.col("before") + F.col("size") / 2
-    found = F.least(F.lit(n_shards - 1), F.size(F.filter(F.array(*map(F.lit, free)), lambda to: to <= at)))
-    kept = ["doc_id", "size", "text_crc32", "row", "one"]
-    final = stored(lined.filter("not leaves").select(*kept, "shard")
-                   .unionByName(leaving.select(*kept, found.cast("int").alias("shard"))), "placed")
-    return (with_sum_before(final, "shard", F.floor(F.pmod(F.xxhash64("row"), F.lit(chunks))),
+    capacity, chunks = (total or 0) / n_shards, n_chunks(count)
+    drawn = F.pmod(F.xxhash64("doc_id", "row"), F.lit(n_shards)).cast("int")
+    held = (base.filter(F.col("group").isNotNull()).groupBy("group", drawn.alias("shard"))
+            .agg(F.sum("size").alias("held"), F.count(F.lit(1)).alias("n")))
+    groups = stored(held.groupBy("group").agg(
+        F.sum("held").alias("size"), F.sum("n").alias("n"),
+        F.max_by("shard", F.struct("held", F.xxhash64("group", "shard"))).alias("wish")).filter("n > 1").drop("n"), "groups")
+
+    is_large = F.col("size") > capacity * LARGE_SHARE
+    large = sorted(((r.group, r.size) for r in groups.filter(is_large).collect()), key=lambda g: (-g[1], g[0]))
+    # The emptiest shard keeps the mix even; the fullest one that fits may cut less.
+    _, room, places = min((_packed(large, capacity, n_shards, capacity * slack, choose) for choose in (max, min)), key=lambda p: p[0])
+    places = docs.sparkSession.createDataFrame(places, "group string, ends array<double>, shards array<int>")
+
+    small = stored(with_sum_before(groups.filter(~is_large), "wish", F.pmod(F.xxhash64("group"), F.lit(chunks)),
+                                   [F.xxhash64("group"), F.col("group")], "size", "before")
+                   .withColumn("stays", F.col("before") + F.col("size") <= _number_at(room, "wish")).drop("before"), "wishes")
+
+    def less(room: list[float], placed: DataFrame) -> list[float]:
+        taken = {r.shard: r.held for r in placed.groupBy("shard").agg(F.sum("size").alias("held")).collect()}
+        return [r - taken.get(s, 0) for s, r in enumerate(room)]
+
+    granted = small.filter("stays").select("group", "size", F.col("wish").alias("shard"))
+    room = less(room, granted)
+    others = stored(_dealt(small.filter("not stays").select("group", "size"), "group", chunks, room), "dealt-groups")
+    room = less(room, others)
+
+    kept = ["doc_id", "size", "text_crc32", "row"]
+    rows = base.join(F.broadcast(places), "group", "left")
+    whole = rows.filter(F.size("shards") == 1).select(*kept, F.col("shards")[0].alias("shard"))
+    spread = with_sum_before(rows.filter(F.size("shards") > 1), "group", F.pmod(F.xxhash64("row"), F.lit(chunks)),
+                             [F.xxhash64("row"), F.col("row")], "size", "before").select(*kept, _part_at(F.col("ends")).alias("shard"))
+    rest = rows.filter(F.col("shards").isNull()).select(*kept, "group")
+    of_group = granted.unionByName(others).select("group", "shard")
+    met = stored(rest.filter(F.col("group").isNotNull()).join(of_group, "group", "left").select(*kept, "shard"), "met")
+    free = met.filter("shard is null").select(*kept).unionByName(rest.filter(F.col("group").isNull()).select(*kept))
+    final = stored(whole.unionByName(spread).unionByName(met.filter("shard is not null"))
+                   .unionByName(_dealt(free, "row", chunks, room)).withColumn("one", F.lit(1)), "placed")
+    return (with_sum_before(final, "shard", F.pmod(F.xxhash64("row"), F.lit(chunks)),
                             [F.xxhash64("row"), F.col("row")], "one", "slot")
             .select("doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")))
