@@ -18,12 +18,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.links import band_members, central_pairs, verified
-from reviewlake.llm.near_copies import bands_of
+from reviewlake.llm.links import band_members, central_pairs, components, remaining_pairs, verified
+from reviewlake.llm.near_copies import bands_of, marks_of
 from reviewlake.llm.shingles import shingles_of, words_of
 from reviewlake.llm.tables import n_chunks, stored
 
-PERMUTATIONS, WIDTH = 128, 5
+PERMUTATIONS, WIDTH, BAND = 128, 5, 4
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = np.random.default_rng(4).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64)
 
@@ -108,19 +108,24 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = fingerprints_of(batch["text"]).astype(np.uint64)
         sizes = np.concatenate([np.zeros(0, np.int64), *[np.diff(shingles_of(w, WIDTH)[1]) for w in words_of(batch["text"])]])
-        keys = bands_of(found, 4)
+        keys, marks = bands_of(found, BAND), marks_of(found)
         filled = pa.array(sizes > 0)
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), pa.array(list(keys), pa.list_(pa.int64()))],
-                                         ["id", "n", "bands"]).filter(filled)
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes), pa.array(list(keys), pa.list_(pa.int64())),
+                                          pa.array(list(marks), pa.list_(pa.int64()))], ["id", "n", "bands", "marks"]).filter(filled)
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(a, b, common, union): documents whose fingerprints share a band and whose
     shingle sets have a Jaccard similarity of ``percent`` hundredths or more.
     Large groups of alike texts are linked through a few members, not pair by
-    pair. Null ids and texts without words have no partners."""
+    pair; every pair that could still join two components is compared. Null ids and texts without words have no partners."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null").dropDuplicates(["id"])
-    banded = texts.mapInArrow(_bands, "id long, n long, bands array<long>")
     # Sizes count repeated shingles here, so they rule nothing out.
-    pairs = central_pairs(band_members(banded.withColumn("n", F.lit(1))), percent)
-    return verified(pairs, texts, WIDTH, percent)
+    banded = stored(texts.mapInArrow(_bands, "id long, n long, bands array<long>, marks array<long>").withColumn("n", F.lit(1)), "banded")
+    members = band_members(banded)
+    first = stored(central_pairs(members, percent), "pairs")
+    links = stored(verified(first, texts, WIDTH, percent), "links")
+    # Marks have two bits a place, so no pair is ruled out by them either.
+    rest = stored(remaining_pairs(members, components(links), first, banded, PERMUTATIONS // BAND, PERMUTATIONS // 32, percent,
+                                  2 * PERMUTATIONS), "pairs")
+    return links.unionByName(verified(rest, texts, WIDTH, percent))
