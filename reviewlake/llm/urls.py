@@ -47,25 +47,30 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, levels: int = 3, least_share: float = 0.02) -> DataFrame:
+def path_templates(pages: DataFrame, levels: int = 3, least_share: float = 0.02, least_pages: int = 20) -> DataFrame:
     """Add ``parent`` and ``template`` to rows with ``host`` and ``path``.
 
-    Level by level, a segment keeps its name where at least ``least_share`` of
-    the pages below the same node (and at least three) have it, and becomes
-    ``*`` elsewhere. What lies below the last level counts as one segment.
+    Level by level, a segment keeps its name where ``least_pages`` pages have it, or
+    at least ``least_share`` of the pages below the same node (and at least three),
+    and becomes ``*`` elsewhere. After ``levels`` levels the tree goes on as long as
+    segments keep their names; what lies below counts as one segment.
     """
-    split = F.split(F.regexp_replace("path", "^/", ""), "/", levels)
+    split = F.split(F.regexp_replace("path", "^/", ""), "/")
     rows = pages.withColumn("_parts", split).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    for level in range(levels):
+    level, named_any = 0, True
+    while level < levels or named_any:
         rows = stored(rows.withColumn("_part", F.get("_parts", F.lit(level))), "branches")
         named = rows.filter(F.col("_part").isNotNull()).groupBy("host", "template", "_part").agg(F.count(F.lit(1)).alias("n"))
         below = named.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        kept = (named.filter("n >= 3").join(below, ["host", "template"]).filter(F.col("n") >= F.col("all") * least_share)
-                .select("host", "template", "_part", F.lit(True).alias("_kept")))
+        kept = stored(named.filter("n >= 3").join(below, ["host", "template"])
+                      .filter((F.col("n") >= least_pages) | (F.col("n") >= F.col("all") * least_share))
+                      .select("host", "template", "_part", F.lit(True).alias("_kept")), "named")
         name = F.when(F.col("_part").isNull(), "").when(F.col("_kept"), F.concat(F.lit("/"), "_part")).otherwise("/*")
         rows = (rows.join(kept, ["host", "template", "_part"], "left")
                 .withColumn("parent", F.when(F.col("_part").isNull(), F.col("parent")).otherwise(F.col("template")))
                 .withColumn("template", F.concat("template", name)).drop("_kept", "_part"))
+        level += 1
+        named_any = level >= levels and not kept.isEmpty()
     return rows.drop("_parts")
 
 
