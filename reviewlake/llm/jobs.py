@@ -3,10 +3,12 @@ with its production settings, return its full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import fingerprints, leaks, mixing, near_copies, pages, passages, quality, secrets, sharding, urls
+from reviewlake.llm import fingerprints, leaks, mixing, near_copies, pages, passages, pieces, quality, secrets, sharding, urls
 from reviewlake.sources.tables import table_path
 
 
@@ -103,3 +105,15 @@ def run_compare_with_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return pages.main_text(_read(spark, tables_dir, "pages"))
+
+
+def run_encode_texts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of token ids of every document, with digests of the ids and of the text
+    they stand for. ``vocabulary`` is a sentencepiece model file; by default the one in
+    the folder that TOKENIZER_DIR names."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    known = pieces.read_vocabulary(path)
+    encoded = pieces.encode_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), known).drop("text")
+    return pieces.decode_texts(encoded, known).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "checked")
