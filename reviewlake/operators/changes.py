@@ -344,6 +344,15 @@ def own_profile_edits(patches: DataFrame) -> tuple[DataFrame, DataFrame]:
             patches.filter(~allowed).select("seq", F.lit(DENIED).alias("reason")))
 
 
+def profile_edit_reasons(patches: DataFrame) -> DataFrame:
+    """``patches`` with the ``reason`` for which each is refused, NULL if it isn't."""
+    allowed = F.coalesce(F.col("actor_id") == F.col("user_id"), F.lit(False))
+    long_field = F.lit(False)
+    for f in PATCH_FIELDS:
+        long_field = long_field | too_long(f, 255)
+    return patches.withColumn("reason", F.when(~allowed, F.lit(DENIED)).when(long_field, F.lit(TOO_LONG)))
+
+
 def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
     """Profile edits allowed only to the account's own caller; NULL keeps a
     field, '' overwrites it; email and password never change.
@@ -352,12 +361,7 @@ def profile_edit_batch(users: DataFrame, patches: DataFrame) -> Change:
     field over 255 characters (trailing spaces dropped) rejects it; for each
     user and field the highest-``seq`` accepted non-NULL value wins.
     """
-    allowed = F.coalesce(F.col("actor_id") == F.col("user_id"), F.lit(False))
-    long_field = F.lit(False)
-    for f in PATCH_FIELDS:
-        long_field = long_field | too_long(f, 255)
-    assessed = patches.withColumn("reason", F.when(~allowed, F.lit(DENIED))
-                                .when(long_field, F.lit(TOO_LONG)))
+    assessed = profile_edit_reasons(patches)
     latest = (assessed.filter(F.col("reason").isNull())
               .groupBy(F.col("user_id").alias("_uid")).agg(*[c.alias("_new_" + f) for c, f in
                                                             zip(last_non_null(PATCH_FIELDS),

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name; each takes (spark, tables_dir) plus optional
     keyword parameters and returns its result as a DataFrame."""
-    from reviewlake.plans import catalog_jobs, change_jobs, read_jobs, replay_jobs, stream_jobs
+    from reviewlake.plans import catalog_jobs, change_jobs, insight_jobs, read_jobs, replay_jobs, stream_jobs
     found = {}
-    for module in (catalog_jobs, read_jobs, change_jobs, replay_jobs, stream_jobs):
+    for module in (catalog_jobs, read_jobs, change_jobs, replay_jobs, stream_jobs, insight_jobs):
         for name in dir(module):
             job = getattr(module, name)
             if name.startswith("run_") and getattr(job, "__module__", "") == module.__name__:

@@ -15,14 +15,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reviewlake.operators import changes
 from reviewlake.operators.changes import assess_signups, new_accounts, run_clock
-from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS
+from reviewlake.schemas import PUBLIC_USER_COLUMNS, REQUEST_LOGS, REVIEW_COLUMNS
 from reviewlake.session import new_run_dir
+from reviewlake.sources.current import CurrentTable, committed_folders
 from reviewlake.sources.tables import (commit_attempt, committed_attempt, high_water_of,
                                        load_table, new_attempt, run_salt, table_path)
+from reviewlake.streaming import current
 from reviewlake.streaming import operators as ops
 from reviewlake.streaming.sources import stream_table
 
@@ -66,19 +67,8 @@ def _committed(spark: SparkSession, run_dir: str, output: str,
     """Union of one output over committed micro-batches (optionally only
     those with a lower batch id). Only the list of committed attempt folders,
     one name per batch, passes through the Spark driver."""
-    try:
-        markers = (spark.read.text(f"{run_dir}/batches/*/_COMMITTED")
-                   .select(F.input_file_name().alias("marker"), "value").collect())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    paths = []
-    for m in markers:
-        folder = m.marker.rsplit("/_COMMITTED", 1)[0]
-        batch_id = int(folder.rsplit("/", 1)[-1])
-        if before is None or batch_id < before:
-            paths.append(f"{folder}/{m.value}/{output}")
+    paths = [f"{folder}/{output}" for batch, folder in committed_folders(spark, f"{run_dir}/batches").items()
+             if before is None or batch < before]
     if not paths:
         return None
     return spark.read.parquet(*paths)
@@ -194,3 +184,66 @@ def run_request_log_ingest(spark: SparkSession, tables_dir: str,
     journal = reduce(lambda a, b: a.unionByName(b), streams)
     _until_caught_up(journal, run_dir, "journal", "append", path=f"{run_dir}/journal")
     return spark.read.parquet(f"{run_dir}/journal")
+
+
+def _stream_logs(spark: SparkSession, tables_dir: str, names: list[str], files_per_batch: int | None) -> DataFrame:
+    """Several request logs as one stream, told apart by ``log``."""
+    streams = [stream_table(spark, tables_dir, name, files_per_batch).withColumn("log", F.lit(name)) for name in names]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def current_reviews(spark: SparkSession, run_dir: str) -> CurrentTable:
+    """The reviews table of a run of :func:`run_current_reviews_stream`, to be read at
+    any time, also while the stream runs."""
+    return CurrentTable(spark, f"{run_dir}/reviews", current.CURRENT_REVIEWS, current.REVIEW_CHANGES, current.merge_reviews)
+
+
+def run_current_reviews_stream(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None,
+                               files_per_batch: int | None = None,
+                               merge_after: int = 16) -> DataFrame:
+    """Keep one readable reviews table while new reviews, overwrites and deletes stream
+    in; every read of :func:`current_reviews` shows all requests applied by then.
+
+    An overwrite or delete reaches the stored reviews only, whenever it arrives; the
+    highest ``seq`` of a review's overwrites wins. Refused requests are kept with
+    their reasons."""
+    run_dir = out_dir or new_run_dir(spark, "current_reviews_stream")
+    table = current_reviews(spark, run_dir)
+    table.merge_after = merge_after
+    table.start(current.first_reviews(load_table(spark, tables_dir, "reviews")))
+    split = current.split_review_requests(
+        load_table(spark, tables_dir, "users"), load_table(spark, tables_dir, "products"),
+        high_water_of(spark, table_path(tables_dir, "reviews"), "review_id"))
+    _until_caught_up(_stream_logs(spark, tables_dir, current.REVIEW_LOGS, files_per_batch), run_dir, "reviews",
+                     "append", table.sink(split))
+    return table.read().select(*REVIEW_COLUMNS)
+
+
+def current_users(spark: SparkSession, run_dir: str) -> CurrentTable:
+    """The users table of a run of :func:`run_current_users_stream`, passwords included."""
+    return CurrentTable(spark, f"{run_dir}/users", current.CURRENT_USERS, current.USER_CHANGES, current.merge_users)
+
+
+def refused_user_requests(table: CurrentTable) -> DataFrame:
+    """Every refused signup and profile edit so far: ``seq`` and ``reason``."""
+    return table.rejected().unionByName(current.overtaken_signups(table.changes("accounts")))
+
+
+def run_current_users_stream(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None,
+                             files_per_batch: int | None = None,
+                             merge_after: int = 16) -> DataFrame:
+    """Keep one readable users table while signups and profile edits stream in.
+
+    Of all signups with one email the lowest ``seq`` gets the account, even if it
+    arrives last; per edited field the highest ``seq`` wins. Passwords stay in the
+    table; the result has the public columns."""
+    run_dir = out_dir or new_run_dir(spark, "current_users_stream")
+    users = load_table(spark, tables_dir, "users")
+    table = current_users(spark, run_dir)
+    table.merge_after = merge_after
+    table.start(current.first_users(users))
+    _until_caught_up(_stream_logs(spark, tables_dir, current.USER_LOGS, files_per_batch), run_dir, "users",
+                     "append", table.sink(current.split_user_requests(users, run_salt(spark, run_dir))))
+    return table.read().select(*PUBLIC_USER_COLUMNS)
