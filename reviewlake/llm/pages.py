@@ -30,11 +30,15 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _ASIDE = frozenset("nav footer aside form button select dialog menu".split())
-#: Words in an element's class, id or role that mark what is not article text.
+# Elements that hold a single block of text, never a whole article.
+_SINGLE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption caption".split())
+#: Class names, ids or roles, or words in them, that mark what is not article text.
 _ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                          "cookies disqus footer menu modal nav navbar navigation newsletter notice notification popup promo "
                          "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _MAIN = ("article", "main")
+# Never left out for their names, which tell what else is on the page.
+_WHOLE = frozenset(["html", "body", *_MAIN])
 
 
 class Block(NamedTuple):
@@ -49,14 +53,23 @@ class Block(NamedTuple):
 def blocks_of(html: str) -> tuple[list[Block], Counter]:
     """The blocks of a page in order, and how often each element occurs. Elements
     are named by tag and by class, id and role without digits; those meant for the
-    main text also by tag alone, as their classes often tell the topic."""
+    main text also by tag alone, as their classes often tell the topic.
+
+    An element is left out if a name of it is one of the listed. If a name only has
+    such a word in it, like ``with-sidebar``, the element is kept where it holds the
+    main element or most of the text."""
     blocks, seen, stack, held, at = [], Counter(), [], [], 0
+    doubtful = []  # for each element with such a name: characters, holds the main element
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append(Block(text, tuple(name for s in stack for name in s[1]), any(s[2] for s in stack)))
+            aside = any(s[2] for s in stack)
+            around = [s[3] for s in stack if s[3] is not None]
+            for i in around:
+                doubtful[i][0] += 0 if aside else len(text)
+            blocks.append((Block(text, tuple(name for s in stack for name in s[1]), aside), around))
 
     for found in _TOKEN.finditer(html):
         held.append(html[at:found.start()])
@@ -82,10 +95,22 @@ def blocks_of(html: str) -> tuple[list[Block], Counter]:
         seen.update(labels)
         if tag not in _VOID:
             inside = any(s[0] in _MAIN for s in stack)
-            stack.append((tag, labels, tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names) or tag == "header" and not inside))
+            if tag in _MAIN:
+                for s in stack:
+                    if s[3] is not None:
+                        doubtful[s[3]][1] = True
+            whole = {n for value in _NAMED.findall(found[4]) for n in value.strip("\"'").lower().split()}
+            aside = tag in _ASIDE or tag == "header" and not inside or tag not in _WHOLE and not _ASIDE_NAMES.isdisjoint(whole)
+            number = None
+            if not aside and tag not in _WHOLE and not _ASIDE_NAMES.isdisjoint(names):
+                number = len(doubtful)
+                doubtful.append([0, False])
+            stack.append((tag, labels, aside, number))
     held.append(html[at:])
     close()
-    return blocks, seen
+    total = sum(len(b.text) for b, _ in blocks if not b.aside)
+    out = {i for i, (chars, holds_main) in enumerate(doubtful) if not holds_main and chars * 2 <= total}
+    return [b._replace(aside=True) if not out.isdisjoint(around) else b for b, around in blocks], seen
 
 
 def _line(text: str) -> str:
@@ -93,17 +118,21 @@ def _line(text: str) -> str:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), ("token", pa.string()), ("times", pa.int64()), ("chars", pa.int64())])
+    """How often each token occurs on a page, the characters of article text within it
+    and on the whole page, and whether it holds the page's heading, if there is one."""
+    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), *[(n, pa.string() if n == "token" else pa.int64())
+                                                                        for n in ("token", "times", "chars", "whole", "headed")]])
     for batch in batches:
         rows = []
         for host, page, html in zip(*[batch[c].to_pylist() for c in ("host", "page_id", "html")]):
             blocks, seen = blocks_of(html or "")
-            chars = Counter()
-            for block in blocks:
-                if not block.aside:
-                    chars.update(dict.fromkeys(block.around, len(block.text)))
-            seen.update(_line(b.text) for b in blocks)
-            rows += [(host, page, token, times, chars[token]) for token, times in seen.items()]
+            chars, kept = Counter(), [b for b in blocks if not b.aside]
+            for block in kept:
+                chars.update(dict.fromkeys(block.around, len(block.text)))
+            whole = sum(len(b.text) for b in kept)
+            heading = next((set(b.around) for b in kept if any(n.split(".")[0] == "h1" for n in b.around)), seen.keys())
+            rows += [(host, page, token, times, chars[token], whole, int(token in heading)) for token, times in seen.items()]
+            rows += [(host, page, token, times, 0, 0, 0) for token, times in Counter(_line(b.text) for b in blocks).items()]
         columns = list(zip(*rows)) or [[]] * len(schema)
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -116,42 +145,49 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slot = next((s for s in slots or () if s in seen), None)
             # An element meant for the main text holds none of the template's own.
             fixed = () if slot in _MAIN else set(own or ())
-            texts.append("\n".join(b.text for b in blocks if not b.aside and (slot is None or slot in b.around)
-                                   and not (fixed and _line(b.text) in fixed)))
+            inside = [b.text for b in blocks if not b.aside and (slot is None or slot in b.around)]
+            # Where nothing else is left, the page is a copy of most others, not a template.
+            texts.append("\n".join([t for t in inside if _line(t) not in fixed] or inside if fixed else inside))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
                                           pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
-def site_templates(pages: DataFrame, least_pages: int = 3, support: float = 0.9) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = 3, support: float = 0.9, layout: float = 0.05) -> DataFrame:
     """(host, slots, own) for every host of ``pages`` (host, page_id, html): the
     elements that frame the article, innermost first, and the template's own lines.
 
-    Every host is a site; those of fewer than ``least_pages`` pages count as one site
-    together. Tokens with equal counts on all pages have equal sums of a hash of page
-    and count, so classes are found by adding up, whatever a site's size. A class
-    belongs to the template if ``support`` of the pages have it. Slots are elements of
-    classes with two tokens or more, occur once on a page, and hold most of the text
-    or are meant to.
+    Every host is a site; those of fewer than ``least_pages`` different pages count as
+    one site together. Tokens with equal counts on all pages have equal sums of a hash
+    of page and count, so classes are found by adding up, whatever a site's size. A
+    class with elements that ``layout`` of the pages have is one of the site's layouts.
+    Slots are elements of such classes that occur once on a page, and hold its heading
+    and most of the text or are meant to. A template's own lines are those of its
+    classes, and any that ``support`` of the pages have.
     """
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    sites = stored(sizes.withColumn("site", F.when(F.col("n") >= least_pages, F.col("host")).otherwise("")), "sites")
-    totals = [F.sum("pages").alias("pages"), F.sum("times").alias("times"), F.sum("chars").alias("chars"), F.bit_xor("places").alias("places")]
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("html")).alias("kinds"))
+    sites = stored(sizes.withColumn("site", F.when(F.col("kinds") >= least_pages, F.col("host")).otherwise("")), "sites")
+    sums = ("pages", "times", "chars", "whole", "headed")
+    totals = [*[F.sum(c).alias(c) for c in sums], F.bit_xor("places").alias("places")]
     counted = pages.select("host", "page_id", "html").mapInArrow(
-        _occurrences, "host string, page_id long, token string, times long, chars long")
+        _occurrences, "host string, page_id long, token string, times long, chars long, whole long, headed long")
     of_host = (counted.withColumn("pages", F.lit(1)).withColumn("places", F.xxhash64("page_id", "times"))
                .groupBy("host", "token").agg(*totals))
-    tokens = stored(of_host.join(sites, "host").groupBy("site", "token").agg(*totals)
-                    .join(sites.groupBy("site").agg(F.sum("n").alias("all")), "site")
-                    .filter(F.col("pages") >= F.col("all") * support), "page-tokens")
+    of_site = sites.groupBy("site").agg(F.sum("n").alias("all"), F.sum("kinds").alias("kinds"))
+    tokens = stored(of_host.join(sites.select("host", "site"), "host").groupBy("site", "token").agg(*totals).join(of_site, "site")
+                    .filter((F.col("pages") >= F.col("all") * layout) & ((F.col("pages") >= least_pages) | (F.col("pages") >= F.col("all") * support))),
+                    "page-tokens")
     same = ["site", "pages", "times", "places"]
-    classes = tokens.groupBy(*same).agg(F.count(F.lit(1)).alias("members"))
     line = F.col("token").startswith("#")
-    frames = (tokens.filter(~line & (F.col("times") * support <= F.col("pages"))).join(classes, same).filter("members > 1")
-              .withColumn("meant", F.col("token").isin(*_MAIN)))
-    most = frames.groupBy("site").agg(F.max("chars").alias("most"))
-    slots = (frames.join(most, "site").filter(F.col("meant") | (F.col("chars") * 2 > F.col("most")))
-             .groupBy("site").agg(F.sort_array(F.collect_list(F.struct(~F.col("meant"), "chars", "token")))["token"].alias("slots")))
-    own = tokens.filter(line & (F.col("all") >= least_pages)).groupBy("site").agg(F.collect_list("token").alias("own"))
+    classes = tokens.groupBy(*same).agg(F.count(F.lit(1)).alias("members"), F.count_if(~line).alias("elements"))
+    tokens = tokens.join(classes, same)
+    slots = (tokens.filter(~line & (F.col("times") * support <= F.col("pages")) & (F.col("members") > 1))
+             .withColumn("meant", F.col("token").isin(*_MAIN))
+             .filter(F.col("meant") | (~F.substring_index("token", ".", 1).isin(*_SINGLE) & (F.col("chars") * 2 > F.col("whole"))
+                                       & (F.col("headed") >= F.col("pages") * support)))
+             .groupBy("site").agg(F.sort_array(F.collect_list(F.struct(
+                 ~F.col("meant"), F.col("chars") / F.col("pages"), "token")))["token"].alias("slots")))
+    own = (tokens.filter(line & (F.col("kinds") >= least_pages) & ((F.col("elements") > 0) | (F.col("pages") >= F.col("all") * support)))
+           .groupBy("site").agg(F.collect_list("token").alias("own")))
     return sites.join(slots, "site", "left").join(own, "site", "left").select("host", "slots", "own")
 
 
