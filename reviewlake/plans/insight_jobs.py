@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import insights
+from reviewlake.operators import insights, recommend
+from reviewlake.operators.ratings import distinct_reviews
+from reviewlake.session import new_run_dir
 from reviewlake.sources.tables import load_table
 
 
@@ -23,3 +25,21 @@ def run_copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many reviewers came back in each month after that of their first review."""
     return insights.reviewer_retention(load_table(spark, tables_dir, "reviews"))
+
+
+def run_recommend_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None, most: int = 10) -> DataFrame:
+    """Products for every reviewer that they haven't reviewed yet, best first.
+
+    First each reviewer's last review is hidden, to choose how much the learned fit
+    counts beside a product's number of reviews. How many hidden products the lists
+    and the plain lists of most reviewed products hold is written to ``report``."""
+    run_dir = out_dir or new_run_dir(spark, "recommend_products")
+    products, reviews = load_table(spark, tables_dir, "products"), load_table(spark, tables_dir, "reviews")
+    rest, hidden = recommend.split_last(products, reviews)
+    found = recommend.found_by_weight(recommend.fit(products, rest), hidden, most)
+    best = found.index(max(found))
+    (spark.createDataFrame([(hidden.count(), found[best], found[0], recommend.WEIGHTS[best])],
+                           "hidden bigint, found bigint, found_by_plain_lists bigint, weight double")
+     .coalesce(1).write.json(f"{run_dir}/report"))
+    model = recommend.fit(products, distinct_reviews(reviews, ["user_id", "reviews_product_id", "rating"]))
+    return recommend.recommend(model, recommend.WEIGHTS[best], most)
