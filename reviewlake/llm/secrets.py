@@ -7,6 +7,7 @@ findings are joined back to every document that holds the content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+# Matches of a text whose places are added up together.
+PART = 256
 _LEDGER = "content string, kind string, version int, spans array<struct<start: int, end: int>>"
 
 
@@ -41,17 +44,32 @@ def _spans(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     if rule.group == 0:  # a run that is long enough: find only those
         pattern = F.lit(rule.pattern.removesuffix("+") + "{%d,}" % (rule.least - len(rule.pattern.partition("[")[0])))
-    # Between two matches a match's text can't occur earlier, or it would have
-    # matched there; so its first occurrence is its place.
-    def place(done: Column, found: Column) -> Column:
-        start = F.call_function("locate", found, text, done["to"] + 1) - 1
-        end = start + F.length(found)
-        long = F.length(F.regexp_extract(found, rule.pattern, rule.group)) >= rule.least
-        span = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
-        return F.struct(end.cast("int").alias("to"), F.when(long, F.array_append(done["spans"], span))
-                        .otherwise(done["spans"]).alias("spans"))
-    empty = F.struct(F.lit(0).alias("to"), F.from_json(F.lit("[]"), "array<struct<start: int, end: int>>").alias("spans"))
-    return F.aggregate(F.regexp_extract_all(text, pattern, F.lit(0)), empty, place, lambda done: done["spans"])
+    # Cut at the matches, a text is gaps and matches in turn, so places are sums of lengths.
+    lengths = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, found: F.struct(
+        F.length(gap).alias("gap"), F.length(found).alias("found"),
+        (F.length(F.regexp_extract(found, rule.pattern, rule.group)) >= rule.least).alias("long")))
+
+    def place(so_far: Column, hit: Column) -> Column:
+        start = so_far["to"] + hit["gap"]
+        end = start + hit["found"]
+        return F.struct(end.alias("to"), F.when(hit["long"], F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end"))))
+                        .otherwise(so_far["spans"]).alias("spans"))
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["spans"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end")))
+
+    # Sums are taken in parts, as a list that grows by one match is copied every time.
+    nothing = F.struct(F.lit(0).alias("to"), F.from_json(F.lit("[]"), "array<struct<start: int, end: int>>").alias("spans"))
+    hits = lambda cut: F.slice(cut, 1, F.size(cut) - 1)  # the last gap has no match behind it
+    parts = _with(hits(lengths), lambda all_: F.transform(
+        F.sequence(F.lit(0), (F.size(all_) / PART).cast("int")), lambda i: F.aggregate(F.slice(all_, i * PART + 1, PART), nothing, place)))
+    starts = lambda of: F.aggregate(of, F.array(F.lit(0)), lambda so_far, part: F.array_append(so_far, F.element_at(so_far, -1) + part["to"]))
+    return _with(parts, lambda of: F.flatten(F.zip_with(of, F.slice(starts(of), 1, F.size(of)), moved)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _ledger(spark, path: str) -> DataFrame:
