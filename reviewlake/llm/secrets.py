@@ -45,9 +45,10 @@ def _spans(text: Column, rule: Rule) -> Column:
     if rule.group == 0:  # a run that is long enough: find only those
         pattern = F.lit(rule.pattern.removesuffix("+") + "{%d,}" % (rule.least - len(rule.pattern.partition("[")[0])))
     # Cut at the matches, a text is gaps and matches in turn, so places are sums of lengths.
-    lengths = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, found: F.struct(
-        F.length(gap).alias("gap"), F.length(found).alias("found"),
-        (F.length(F.regexp_extract(found, rule.pattern, rule.group)) >= rule.least).alias("long")))
+    # There is one more gap than matches.
+    hits = lambda found: F.slice(F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.struct(
+        F.length(gap).alias("gap"), F.length(hit).alias("found"),
+        (F.length(F.regexp_extract(hit, rule.pattern, rule.group)) >= rule.least).alias("long"))), 1, F.size(found))
 
     def place(so_far: Column, hit: Column) -> Column:
         start = so_far["to"] + hit["gap"]
@@ -60,11 +61,12 @@ def _spans(text: Column, rule: Rule) -> Column:
 
     # Sums are taken in parts, as a list that grows by one match is copied every time.
     nothing = F.struct(F.lit(0).alias("to"), F.from_json(F.lit("[]"), "array<struct<start: int, end: int>>").alias("spans"))
-    hits = lambda cut: F.slice(cut, 1, F.size(cut) - 1)  # the last gap has no match behind it
-    parts = _with(hits(lengths), lambda all_: F.transform(
-        F.sequence(F.lit(0), (F.size(all_) / PART).cast("int")), lambda i: F.aggregate(F.slice(all_, i * PART + 1, PART), nothing, place)))
+    cut = lambda all_: F.transform(F.sequence(F.lit(0), (F.size(all_) / PART).cast("int")),
+                                   lambda i: F.aggregate(F.slice(all_, i * PART + 1, PART), nothing, place))
     starts = lambda of: F.aggregate(of, F.array(F.lit(0)), lambda so_far, part: F.array_append(so_far, F.element_at(so_far, -1) + part["to"]))
-    return _with(parts, lambda of: F.flatten(F.zip_with(of, F.slice(starts(of), 1, F.size(of)), moved)))
+    joined = lambda parts: F.flatten(F.zip_with(parts, F.slice(starts(parts), 1, F.size(parts)), moved))
+    return _with(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) == 0, nothing["spans"]).otherwise(
+        _with(hits(found), lambda all_: _with(cut(all_), joined))))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
