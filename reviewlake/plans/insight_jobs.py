@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.operators import insights, recommend
+from reviewlake.operators import campaigns, insights, listed, recommend, trust, versions
 from reviewlake.operators.ratings import distinct_reviews
 from reviewlake.session import new_run_dir
 from reviewlake.sources.tables import load_table
@@ -43,3 +43,32 @@ def run_recommend_products(spark: SparkSession, tables_dir: str, out_dir: str |
      .coalesce(1).write.json(f"{run_dir}/report"))
     model = recommend.fit(products, distinct_reviews(reviews, ["user_id", "reviews_product_id", "rating"]))
     return recommend.recommend(model, recommend.WEIGHTS[best], most)
+
+
+def run_trusted_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's score, with careless or fake ratings counting for less."""
+    return trust.trusted_product_ratings(load_table(spark, tables_dir, "reviews"))
+
+
+def run_product_version_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each version of a product was reviewed, so that a rewritten product can't live
+    on old praise."""
+    users, products, reviews, requests, updates = [
+        load_table(spark, tables_dir, name) for name in ("users", "products", "reviews", "review_requests", "product_updates")]
+    return versions.product_version_ratings(users, products, reviews, requests, updates)
+
+
+def run_find_listed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product someone asks to list, those already listed under that name or one
+    that looks like a misspelling of it."""
+    return listed.find_listed_products(load_table(spark, tables_dir, "products"), load_table(spark, tables_dir, "product_requests"))
+
+
+def run_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a product suddenly got far more reviews than usual, for moderators to look at."""
+    return campaigns.review_bursts(load_table(spark, tables_dir, "reviews"))
+
+
+def run_traded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product owners who review each other's products, for moderators to look at."""
+    return campaigns.traded_reviews(load_table(spark, tables_dir, "products"), load_table(spark, tables_dir, "reviews"))
