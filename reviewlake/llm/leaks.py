@@ -4,11 +4,15 @@ A seed is a few words at fixed places of a short stretch of text; the places
 between them are ignored, so a seed still matches where those words were
 replaced. Seeds of all benchmark items and documents are joined by hash, and the
 words around every hit are compared one by one.
+
+Items too short for a seed are looked for word by word: anywhere in a text from five
+words on, and below that, where the words may be any phrase, as the whole text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +21,13 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.filters import key_filter, may_hold
 from reviewlake.llm.shingles import Words, mixed, words_of
-from reviewlake.llm.tables import stored
+from reviewlake.llm.tables import WORD, stored
 
 #: The places that count within each stretch of eight words.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 4, 5, 7))
 SPAN = 8
+#: Items of fewer words are only found where they are the whole text.
+LEAST_INSIDE = 5
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -36,11 +42,27 @@ def seeds_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mixed(seed), places
 
 
+def short_seeds(words: Words, lengths: list[int], whole: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hashes, places) of all stretches of each of ``lengths`` words, or only of those that
+    are a whole text."""
+    sizes = np.diff(words.offsets)
+    ends = np.repeat(words.offsets[1:], sizes)
+    for n in lengths:
+        if whole or n < LEAST_INSIDE:
+            places = words.offsets[:-1][sizes == n]
+        else:
+            places = np.flatnonzero(np.arange(len(words.hashes)) + n <= ends)
+        seed = np.full(len(places), len(MASKS) + n, np.uint64)
+        for at in range(n):
+            seed = (seed + words.hashes[places + at]) * _BASE
+        yield mixed(seed), places
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in words_of(batch["text"]):
             owner = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-            for seeds, places in seeds_of(words):
+            for seeds, places in chain(seeds_of(words), short_seeds(words, list(range(1, SPAN)), whole=True)):
                 text = owner[places]
                 yield pa.RecordBatch.from_arrays([
                     batch["item_id"].take(pa.array(text + words.first)), pa.array(seeds.view(np.int64)),
@@ -63,19 +85,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 12, percent
     ``text``. A passage is ``overlap`` words in a row (the whole item, if that is
     shorter) of which ``percent`` hundredths or more are equal, place by place.
 
-    Null and empty texts and items under eight words hold no passage. Null ids
+    Items under eight words must be met without a difference, and those under five
+    words must be the whole text. Null and empty texts hold no passage. Null ids
     are left out. Repeated rows count once. Empty tables give an empty frame.
     Other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null").dropDuplicates(["item_id"])
     seeds = stored(items.mapInArrow(_item_seeds, "item_id long, seed long, item_at int"), "seeds")
+    n_words = F.regexp_count("text", F.lit(WORD))
+    lengths = sorted(r.n for r in items.select(n_words.alias("n")).filter(F.col("n").between(1, SPAN - 1)).distinct().collect())
     known = docs.sparkSession.sparkContext.broadcast(key_filter(seeds.select("seed")))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch["text"]):
                 found, at = [], []
-                for hashes, places in seeds_of(words):
+                for hashes, places in chain(seeds_of(words), short_seeds(words, lengths, whole=False)):
                     hit = may_hold(known.value, hashes)
                     found.append(hashes[hit])
                     at.append(places[hit])
@@ -122,6 +147,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 12, percent
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` whose texts hold no benchmark passage."""
+    """The rows of ``docs`` whose texts hold no benchmark passage, with all their columns.
+    Rows without text or ``doc_id`` stay."""
     leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaks, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    return docs.join(leaks, docs["doc_id"] == leaks["_leaked"], "left_anti")
