@@ -1,13 +1,15 @@
 """URL filters: lists of rules, and path templates learned from judged pages.
 
 Each host's paths form a tree of segments. Segments that hardly recur, such as
-article numbers, become wildcards; sibling branches with like shares of blocked
-pages are merged; and a template is blocked when the smoothed share of blocked
+article numbers, become wildcards unless their pages are judged unlike those around
+them; sibling branches that don't differ from their parent, or differ in the same
+direction, are merged; and a template is blocked when the smoothed share of blocked
 pages among its judged ones exceeds a half.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,31 +49,52 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def differs(bad: Column, n: Column, share: Column) -> Column:
+    """-1, 0 or 1: whether ``bad`` of ``n`` pages are fewer or more than ``share`` lets
+    expect, by over two standard deviations (of one page at least)."""
+    off = bad - n * share
+    return F.when(off * off > 4 * (n * share * (1 - share) + 1), F.signum(off)).otherwise(0.0).cast("int")
+
+
 def path_templates(pages: DataFrame, levels: int = 3, least_share: float = 0.02, least_pages: int = 20) -> DataFrame:
-    """Add ``parent`` and ``template`` to rows with ``host`` and ``path``.
+    """Add ``parent`` and ``template`` to rows with ``host``, ``path`` and ``blocked`` (1, 0
+    or null).
+
+    Level by level, a segment keeps its name where ``least_pages`` pages have it, or at
+    least ``least_share`` of the pages below the same node (and at least three), or where
+    its judged pages differ from the node's. It becomes ``*`` elsewhere.
 
-    Level by level, a segment keeps its name where ``least_pages`` pages have it, or
-    at least ``least_share`` of the pages below the same node (and at least three),
-    and becomes ``*`` elsewhere. After ``levels`` levels the tree goes on as long as
-    segments keep their names; what lies below counts as one segment.
+    After ``levels`` levels only branches go on that hold blocked and allowed pages and in
+    which paths still part. All others are done and aren't read again, so a long path costs
+    nothing by its length. What lies below the last level counts as one segment.
     """
-    split = F.split(F.regexp_replace("path", "^/", ""), "/")
-    rows = pages.withColumn("_parts", split).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    level, named_any = 0, True
-    while level < levels or named_any:
-        rows = stored(rows.withColumn("_part", F.get("_parts", F.lit(level))), "branches")
-        named = rows.filter(F.col("_part").isNotNull()).groupBy("host", "template", "_part").agg(F.count(F.lit(1)).alias("n"))
-        below = named.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        kept = stored(named.filter("n >= 3").join(below, ["host", "template"])
-                      .filter((F.col("n") >= least_pages) | (F.col("n") >= F.col("all") * least_share))
-                      .select("host", "template", "_part", F.lit(True).alias("_kept")), "named")
+    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
+    rows = stored(pages.withColumn("_parts", parts).withColumn("template", F.lit("")).withColumn("parent", F.lit("")), "branches")
+    done, level = [], 0
+    judged = [F.count("blocked").alias("judged"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")]
+    while True:
+        rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
+        named = rows.filter(F.col("_part").isNotNull()).groupBy("host", "template", "_part").agg(F.count(F.lit(1)).alias("n"), *judged)
+        below = named.groupBy("host", "template").agg(F.sum("n").alias("all"), (F.sum("bad") / F.greatest(F.sum("judged"), F.lit(1))).alias("share"))
+        unlike = differs(F.col("bad"), F.col("judged"), F.col("share")) != 0
+        kept = (named.filter("n >= 3").join(below, ["host", "template"])
+                .filter((F.col("n") >= least_pages) | (F.col("n") >= F.col("all") * least_share) | unlike)
+                .select("host", "template", "_part", F.lit(True).alias("_kept")))
         name = F.when(F.col("_part").isNull(), "").when(F.col("_kept"), F.concat(F.lit("/"), "_part")).otherwise("/*")
-        rows = (rows.join(kept, ["host", "template", "_part"], "left")
-                .withColumn("parent", F.when(F.col("_part").isNull(), F.col("parent")).otherwise(F.col("template")))
-                .withColumn("template", F.concat("template", name)).drop("_kept", "_part"))
+        rows = stored(rows.join(kept, ["host", "template", "_part"], "left")
+                      .withColumn("parent", F.when(F.col("_part").isNull(), F.col("parent")).otherwise(F.col("template")))
+                      .withColumn("template", F.concat("template", name)).drop("_kept", "_part"), "branches")
         level += 1
-        named_any = level >= levels and not kept.isEmpty()
-    return rows.drop("_parts")
+        if level < levels:
+            continue
+        rest = F.when(F.size("_parts") > level, F.xxhash64(F.slice("_parts", level + 1, F.greatest(F.lit(1), F.size("_parts") - level))))
+        open_nodes = stored(rows.groupBy("host", "template").agg(F.min("blocked").alias("least"), F.max("blocked").alias("most"),
+                                                                 F.min(rest).alias("one"), F.max(rest).alias("other"))
+                            .filter("least < most and one < other").select("host", "template"), "open")
+        if open_nodes.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, rows]).drop("_parts")
+        done.append(rows.join(open_nodes, ["host", "template"], "left_anti"))
+        rows = stored(rows.join(open_nodes, ["host", "template"], "left_semi"), "branches")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], judged: DataFrame | None = None,
@@ -101,9 +124,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], judged: DataFrame | None
     all_n, all_bad = leaves.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((all_bad or 0) + 0.5) / ((all_n or 0) + 2.0)
     shared = leaves.groupBy("template").agg(F.sum("n").alias("shared_n"), F.sum("bad").alias("shared_bad"))
-    # Siblings are alike when their smoothed shares fall into the same fifth.
-    alike = F.floor((F.col("bad") + weight * overall) / (F.col("n") + weight) * 5)
-    merged = leaves.withColumn("alike", F.when(F.col("n") > 0, alike)).withColumn("alike", F.coalesce("alike", F.lit(-1)))
+    whole = leaves.groupBy("host", "parent").agg((F.sum("bad") / F.greatest(F.sum("n"), F.lit(1))).alias("share"))
+    merged = leaves.join(whole, ["host", "parent"]).withColumn("alike", differs(F.col("bad"), F.col("n"), F.col("share")))
     branch = merged.groupBy("host", "parent", "alike").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad"))
     prior = (F.col("shared_bad") + weight * overall) / (F.col("shared_n") + weight)
     purity = (F.col("branch_bad") + weight * prior) / (F.col("branch_n") + weight)
