@@ -10,7 +10,7 @@ holds each source close to its share.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.tables import WORD, n_chunks, stored, with_sum_before
@@ -144,9 +144,6 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     words, to the nearest whole number, and at least once. Columns stay as they
     are."""
     _, taken = mix_sources(docs, min_passes=1.0, **options)
-    times = (taken.groupBy("doc_id").agg(F.max(F.greatest(F.lit(1), F.round(F.col("taken") / F.greatest("size", F.lit(1)))))
-                                         .cast("int").alias("_times")).filter("_times > 1")
-             .select(F.col("doc_id").alias("_doc_id"), "_times"))
-    joined = docs.join(times, docs["doc_id"] == times["_doc_id"], "left")
-    again: Column = F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1))))
-    return joined.withColumn("_turn", again).select(*[docs[c] for c in docs.columns])
+    times = taken.groupBy("doc_id").agg(F.max(F.greatest(F.lit(1), F.round(F.col("taken") / F.greatest("size", F.lit(1))))).cast("int").alias("times"))
+    again = times.filter("times > 1").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return docs.join(again, docs["doc_id"] == again["doc_id"], "left").select(*[docs[c] for c in docs.columns])

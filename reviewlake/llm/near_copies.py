@@ -142,7 +142,7 @@ def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` less all but one document of every group of near-copies.
     Of rows that repeat a ``doc_id`` with the same text, one stays."""
     gone = near_copies(docs, **options).filter("not kept").select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(gone, docs["doc_id"] == F.col("_id"), "left_anti")
+    kept = docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
     repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id", F.md5("text").alias("text")).agg(F.count(F.lit(1)).alias("n"))
                       .filter("n > 1").select(F.col("doc_id").alias("_id")).distinct(), "repeated")
     if repeated.isEmpty():
