@@ -258,8 +258,7 @@ def reviewer_leaderboard(users: DataFrame, reviews: DataFrame) -> DataFrame:
     (each review once, text neither NULL nor empty), most first, then by
     ``user_id``, numbered from 1. Authors without an account are ranked too,
     with NULL name and picture."""
-    written = (distinct_reviews(reviews, ["user_id", "review_message", "created_at"])
-               .filter(has_text("review_message")))
+    written = message_flags(reviews, ["user_id", "created_at"]).filter("_written")
     counts = (written.groupBy(F.trunc(utc_day("created_at"), "month").alias("month"), "user_id")
               .agg(F.count(F.lit(1)).alias("written_count")))
     placed = with_global_position(counts, [F.col("month"), F.desc("written_count"), F.col("user_id")], "_place")
