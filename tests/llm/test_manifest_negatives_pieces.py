@@ -103,6 +103,14 @@ def test_tree_leaves_out_only_what_cannot_score(spark):
     assert reach.mean() < 0.5  # and it does leave out most of them
 
 
+def test_anchors_sent_to_leaves_are_not_broadcast(spark):
+    place, empty = ["cast(id as int) leaf", "0 piece"], "cast('' as binary)"
+    blocks = spark.range(2).selectExpr(*place, *[f"{empty} {c}" for c in ("ids", "labels", "vectors")])
+    sent = spark.range(2).selectExpr(*place, *[f"{empty} {c}" for c in ("asked_ids", "asked_labels", "asked_vectors", "lows", "highs")])
+    plan = negatives._best(blocks, sent, 6, False, 3)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_hard_negatives_of_an_empty_table(spark):
     table = spark.createDataFrame([], VECTORS)
     assert negatives.hard_negatives(table, F.col("vec_id") % 2 == 0).count() == 0
