@@ -1,8 +1,12 @@
 """Products already listed under a requested name, typing errors forgiven.
 
-A name with k errors, cut into k + 2 parts, still has two parts without an error. So names
-are looked up by every two of their parts, and the number of errors is then worked out for
-the names found. Two parts are half a name or more, which few different names share."""
+Two names with k errors between them become equal if up to k letters are left out of each.
+So a name is looked up by everything that remains of it when up to k letters are left out,
+which only names that are nearly the same have in common, however many share their first or
+last word. The number of errors is then worked out for the names found.
+
+Long names would have too many such remainders. A name with k errors, cut into k + 2 parts,
+still has two parts without an error, so long names are looked up by every two of their parts."""
 
 from __future__ import annotations
 
@@ -13,27 +17,43 @@ from reviewlake.operators.insights import compared_text
 
 MOST_ERRORS = 2
 LETTERS_PER_ERROR = 4
+# Requested names with more letters are looked up by parts. They may have MOST_ERRORS.
+LONG = 30
+PARTS = MOST_ERRORS + 2
+
+
+def _without(text: Column, i: Column) -> Column:
+    """``text`` without its i-th letter, counted from 1."""
+    return F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text)))
+
+
+def _remainders(name: Column, errors: Column) -> Column:
+    """Hashes of what remains of a name with up to ``errors`` letters left out."""
+    one = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: _without(name, i))
+    two = F.flatten(F.transform(one, lambda rest, i: F.transform(
+        F.sequence(i + 1, F.greatest(i + 1, F.length(rest))), lambda j: _without(rest, j))))
+    left = F.when(errors == 0, F.array(name)).when(errors == 1, F.concat(F.array(name), one)).otherwise(F.concat(F.array(name), one, two))
+    return F.transform(left, lambda rest: F.xxhash64(rest))
 
 
-def _part(name: Column, length: Column, parts: Column, i: Column, moved: Column) -> Column:
+def _part(name: Column, length: Column, i: Column, moved: Column) -> Column:
     """The i-th of equal parts of a name that is ``length`` long, read ``moved`` letters on."""
-    start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-    return F.substring(name, start.cast("int") + moved + 1, (end - start).cast("int"))
+    start, end = F.floor(length * i / PARTS), F.floor(length * (i + 1) / PARTS)
+    return name.substr(start.cast("int") + moved + 1, (end - start).cast("int"))
 
 
-def _key(length: Column, moved_i: Column, moved_j: Column) -> Column:
-    """What a listed name and a requested one have in common if parts i and j are whole."""
-    parts = F.col("errors") + 2
-    return F.xxhash64("errors", length, "i", "j", _part(F.col("name"), length, parts, F.col("i"), moved_i),
-                      F.lit("\n"), _part(F.col("name"), length, parts, F.col("j"), moved_j))
+def _two_parts(name: Column, moves: list[tuple[int, int, int]]) -> Column:
+    """Hashes of every two parts of a name, for each (longer, moved_i, moved_j): by how many
+    letters it can be longer than the listed one, and its parts be moved."""
+    shapes = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("i", "j", "longer", "moved_i", "moved_j"), (i, j, *move))])
+                       for i in range(PARTS) for j in range(i + 1, PARTS) for move in moves])
 
+    def key(s: Column) -> Column:
+        length = F.length(name) - s["longer"]
+        return F.xxhash64(length, s["i"], s["j"], _part(name, length, s["i"], s["moved_i"]), F.lit("\n"),
+                          _part(name, length, s["j"], s["moved_j"]))
 
-def _shapes() -> list[tuple[int, int, int, int, int, int]]:
-    """(errors, i, j, longer, moved_i, moved_j): by how many letters a requested name can be
-    longer than the listed one, and its parts i and j be moved, with at most so many errors."""
-    return [(k, i, j, longer, a, b) for k in range(MOST_ERRORS + 1) for i in range(k + 2) for j in range(i + 1, k + 2)
-            for longer in range(-k, k + 1) for a in range(-k, k + 1) for b in range(-k, k + 1)
-            if abs(a) + abs(b - a) + abs(longer - b) <= k]
+    return F.transform(shapes, key)
 
 
 def find_listed_products(products: DataFrame, requests: DataFrame, most: int = 5) -> DataFrame:
@@ -45,25 +65,28 @@ def find_listed_products(products: DataFrame, requests: DataFrame, most: int = 5
     Each different name is looked up once, however often it is requested or listed, and
     only its first ``most`` products can be among the answers.
     """
-    spark = products.sparkSession
-    shapes = spark.createDataFrame(_shapes(), "errors int, i int, j int, longer int, moved_i int, moved_j int")
+    # A name gives about a hundred rows to look up. With a fixed number of partitions, Spark
+    # doesn't put all names into a few tasks because they are small before that.
+    spread = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_id = Window.partitionBy("name").orderBy("product_id")
     listed = (products.select("product_id", "product_name", compared_text("product_name").alias("name")).filter("name != ''")
-              .withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= most))
+              .repartition(spread, "name").withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= most))
     wanted = requests.select("seq", compared_text("product_name").alias("name")).filter("name != ''")
 
-    allowed = F.least(F.lit(MOST_ERRORS), F.floor(F.length("name") / LETTERS_PER_ERROR)).cast("int")
-    none = F.lit(0)
-    sought = (wanted.select("name").distinct().withColumn("errors", allowed).join(F.broadcast(shapes), "errors")
-              .select(F.col("name").alias("wanted"), F.col("errors").alias("most_errors"),
-                      _key(F.length("name") - F.col("longer"), F.col("moved_i"), F.col("moved_j")).alias("key")).distinct())
-    # A name can only be asked for with k errors if it is about as long as names that allow k.
-    length, k = F.length("name"), F.col("errors")
-    fits = (length >= LETTERS_PER_ERROR * k - k) & ((k == MOST_ERRORS) | (length < LETTERS_PER_ERROR * (k + 1) + k))
-    kept = (listed.filter("place = 1").select("name").join(F.broadcast(shapes.select("errors", "i", "j").distinct()), fits)
-            .select("name", _key(length, none, none).alias("_key")))
-    edits = F.levenshtein("wanted", "name", MOST_ERRORS)
-    close = (sought.join(kept, F.col("key") == F.col("_key")).withColumn("edits", edits)
+    name, length = F.col("name"), F.length("name")
+    errors = lambda letters: F.least(F.lit(MOST_ERRORS), F.floor(letters / LETTERS_PER_ERROR)).cast("int")
+    span = range(-MOST_ERRORS, MOST_ERRORS + 1)
+    moves = [(longer, a, b) for longer in span for a in span for b in span if abs(a) + abs(b - a) + abs(longer - b) <= MOST_ERRORS]
+    sought = (wanted.select("name").repartition(spread, "name").distinct()
+              .select(name.alias("wanted"), errors(length).alias("most_errors"), F.explode(F.array_distinct(
+                  F.when(length <= LONG, _remainders(name, errors(length))).otherwise(_two_parts(name, moves)))).alias("key")))
+    # A requested name can be longer or shorter than the listed one by MOST_ERRORS.
+    none = F.array().cast("array<bigint>")
+    kept = (listed.filter("place = 1").select("name", F.explode(F.array_distinct(F.concat(
+        F.when(length <= LONG + MOST_ERRORS, _remainders(name, errors(length + MOST_ERRORS))).otherwise(none),
+        F.when(length > LONG - MOST_ERRORS, _two_parts(name, [(0, 0, 0)])).otherwise(none)))).alias("key")))
+    # Spark judges both sides by their names alone and would broadcast them; the hint keeps it from that.
+    close = (sought.hint("merge").join(kept, "key").withColumn("edits", F.levenshtein("wanted", "name", MOST_ERRORS))
              .filter("edits between 0 and most_errors").select("wanted", "name", "edits").distinct())
 
     best = Window.partitionBy("wanted").orderBy("edits", "product_id")

@@ -5,7 +5,9 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlake.operators import listed
 from reviewlake.operators.listed import find_listed_products
 from reviewlake.operators.trust import trusted_product_ratings
 from tests.conftest import data_root
@@ -88,6 +90,14 @@ def test_name_search_equals_comparing_all_names(spark):
     assert got == nearest(rows, rows)
 
 
+def test_only_nearly_equal_names_are_looked_up_together(spark):
+    names = ["oakrim kettle", "oukrim ketle", "velzan kettle", "thospu kettle", "morqui kettle"]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    found = [set(r[0]) for r in frame.select(listed._remainders(F.col("name"), F.lit(2))).collect()]
+    met = {(i, j) for i in range(5) for j in range(i) if found[i] & found[j]}
+    assert met == {(1, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_name_search_on_tables(spark, folder):
     tables = os.path.join(data_root(), folder)
