@@ -4,6 +4,7 @@ import json
 import os
 from collections import defaultdict
 
+from reviewlake.operators import recommend
 from reviewlake.plans import insight_jobs
 from tests.conftest import data_root
 
@@ -61,3 +62,16 @@ def test_small_catalog_and_reviewers_of_nearly_everything(spark, out_dir):
     assert got["a"] == list(range(601, 611))
     assert got["b"] == [697, 698, 699, 700]
     assert len(set(got["c"])) == 10
+
+
+def test_reviewers_are_numbers_in_all_that_is_learned_from(spark):
+    """Long user ids would make up most of what every step moves."""
+    reviews = spark.createDataFrame([(1, "a", 7, 4), (1, "a", 7, 4), (2, "a", 7, 2), (3, "a", 8, None), (4, "b", 9, 5), (5, "c", 7, 1), (6, "c", 9, 1)],
+                                    "review_id long, user_id string, reviews_product_id long, rating int")
+    products = spark.createDataFrame([(7,), (8,), (9,)], "product_id long")
+    numbers, pairs = recommend.reviewed_products(reviews)
+    assert {tuple(r) for r in numbers.collect()} == {("a", 1), ("b", 2), ("c", 3)}
+    assert {(r.number, r.product_id, r.n, r.rating, r.is_last) for r in pairs.collect()} == {
+        (1, 7, 2, 3.0, False), (1, 8, 1, None, True), (2, 9, 1, 5.0, False), (3, 7, 1, 1.0, False), (3, 9, 1, 1.0, True)}
+    model = recommend.fit(products, numbers, pairs)
+    assert not any(kind == "string" for df in (pairs, model.reviewers, model.ranked, model.seen) for _, kind in df.dtypes)
